@@ -20,6 +20,7 @@ from logweave.operators import snapshots as snap
 from logweave.plans import defaults, sinks
 from logweave.plans.analyze import analyze_logs as _analyze
 from logweave.sources import discovery, syslog
+from logweave.session import work_path
 from logweave.sources.tables import read_table
 
 BASELINE = "baseline"
@@ -298,12 +299,18 @@ def snapshot_events(spark: SparkSession, root: str) -> DataFrame:
 
 # Sinks --------------------------------------------------------------------
 
+def _out(spark: SparkSession, path: str | None, name: str) -> str:
+    """The caller's output path, or a new folder under the checkpoint root."""
+    return path if path is not None else work_path(spark, name)
+
+
 def events_json(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    return sinks.events_json(_events(spark, root), _templates(spark, root), path)
+    """Writes JSON Lines to ``path`` and returns the written rows."""
+    return sinks.events_json(_events(spark, root), _templates(spark, root), _out(spark, path, "events-json"))
 
 
 def fatal_report(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    return sinks.fatal_report(_events(spark, root), path)
+    return sinks.fatal_report(_events(spark, root), _out(spark, path, "fatal-report"))
 
 
 def window_report(spark: SparkSession, root: str, center=None, before: timedelta = timedelta(hours=2),
@@ -312,11 +319,12 @@ def window_report(spark: SparkSession, root: str, center=None, before: timedelta
     c = defaults.first_fatal_time(events) if center is None else center
     if c is None:
         c, before, after = "1970-01-01T00:00:00+00:00", timedelta(0), timedelta(0)
-    return sinks.window_report(events, c, before, after, path)
+    return sinks.window_report(events, c, before, after, _out(spark, path, "window-report"))
 
 
 def top_templates_report(spark: SparkSession, root: str, n: int = 20, path: str | None = None) -> DataFrame:
-    return sinks.top_templates_report(_events(spark, root), _templates(spark, root), n, path)
+    return sinks.top_templates_report(_events(spark, root), _templates(spark, root), n,
+                                      _out(spark, path, "top-templates-report"))
 
 
 def syslog_report(spark: SparkSession, root: str, anchor=None, threshold_seconds: float = 21600.0,
@@ -325,7 +333,7 @@ def syslog_report(spark: SparkSession, root: str, anchor=None, threshold_seconds
     t = defaults.first_syslog_time(parsed) if anchor is None else anchor
     if t is None:
         t, threshold_seconds = "1970-01-01T00:00:00+00:00", 0
-    return sinks.syslog_report(parsed, t, threshold_seconds, folder)
+    return sinks.syslog_report(parsed, t, threshold_seconds, _out(spark, folder, "syslog-report"))
 
 
 def adhoc_sql(spark: SparkSession, root: str, query: str | None = None, args: dict | None = None) -> DataFrame:
