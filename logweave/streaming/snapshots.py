@@ -1,0 +1,160 @@
+"""Streaming ingestion of captured snapshots of growing, rotating logs.
+
+State per log is one row: its generation, byte offset, last body length,
+next line number, the first line of its still-open event and its last
+capture time. Each micro-batch, in capture order per log:
+
+1. decides each new capture's generation (a rotation or a shorter body
+   starts one) and, from the stored offset, the bytes it adds up to its last
+   complete line;
+2. cuts those bytes into numbered lines and stores them;
+3. parses events from the open event's lines plus the new ones, and emits
+   every event that is known to be complete: one followed by another header,
+   or the last one of a generation that has ended.
+
+An event split across captures is therefore emitted once, complete. The
+last event of each live generation stays open until a later capture closes
+it; ``read_snapshot_events`` adds those open events to the emitted ones.
+Captures older than a log's last processed capture are ignored.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from logweave.operators.events import parse_events
+from logweave.operators.snapshots import byte_slice, usable_end
+from logweave.schema import SNAPSHOTS
+from logweave.streaming.jobs import DEFAULT_TRIGGER_SECONDS, _start
+from logweave.streaming.sink import CommittedSink
+
+STATE_SCHEMA = ("log_name string, generation long, offset long, last_len long, next_line long, "
+                "open_line long, last_captured_at timestamp, seq long")
+LINE_SCHEMA = "log_name string, generation long, line_no long, line string"
+EVENT_SCHEMA = ("log_name string, generation long, line_start long, line_end long, timestamp timestamp, "
+                "level string, logger string, message string, stack_trace string")
+EVENT_COLUMNS = ["log_name", "generation", "line_start", "line_end", "timestamp", "level", "logger",
+                 "message", "stack_trace"]
+
+
+def capture_stream(spark: SparkSession, folder: str, glob: str = "*.parquet") -> DataFrame:
+    return spark.readStream.schema(SNAPSHOTS).option("pathGlobFilter", glob).parquet(folder)
+
+
+def current_state(sink: CommittedSink) -> DataFrame:
+    state = sink.read("state", STATE_SCHEMA)
+    latest = Window.partitionBy("log_name").orderBy(F.col("seq").desc())
+    return state.withColumn("_r", F.row_number().over(latest)).where("_r = 1").drop("_r")
+
+
+def _advance(captures: DataFrame, state: DataFrame) -> DataFrame:
+    """New captures with generation, start offset and usable end, continuing the state."""
+    s = state.select("log_name", F.col("generation").alias("s_gen"), F.col("offset").alias("s_offset"),
+                     F.col("last_len").alias("s_len"), F.col("next_line").alias("s_next"),
+                     F.col("open_line").alias("s_open"), F.col("last_captured_at").alias("s_at"))
+    rows = (captures.join(s, "log_name", "left")
+            .where(F.col("s_at").isNull() | (F.col("captured_at") > F.col("s_at")))
+            .withColumn("_len", F.octet_length("body").cast("long"))
+            .withColumn("usable_end", usable_end(F.col("body")).cast("long")))
+    w = Window.partitionBy("log_name").orderBy("captured_at")
+    prev_len = F.coalesce(F.lag("_len").over(w), F.col("s_len"))
+    first_ever = F.col("s_gen").isNull() & (F.row_number().over(w) == 1)
+    starts = ~first_ever & (F.col("rotated") | F.coalesce(F.col("_len") < prev_len, F.lit(False)))
+    rows = rows.withColumn("_new", starts.cast("long"))
+    rows = rows.withColumn("generation", F.coalesce(F.col("s_gen"), F.lit(0))
+                           + F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    before = F.max(F.struct("generation", "usable_end")).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumn("_before", before)
+    start = (F.when(F.col("_before").isNotNull() & (F.col("_before.generation") == F.col("generation")),
+                    F.col("_before.usable_end"))
+             .when(F.col("generation") == F.col("s_gen"), F.col("s_offset"))
+             .otherwise(F.lit(0)))
+    return rows.withColumn("start_offset", start.cast("long")).drop("_new", "_before")
+
+
+def _delta_lines(advanced: DataFrame) -> DataFrame:
+    """Numbered lines of every capture's new bytes."""
+    grew = advanced.where(F.col("usable_end") > F.col("start_offset"))
+    pieces = grew.select("log_name", "generation", "captured_at", "s_gen", "s_next",
+                         F.split(byte_slice(F.col("body"), F.col("start_offset"), F.col("usable_end")),
+                                 "\n").alias("_p"))
+    pieces = pieces.withColumn("_n", F.size("_p") - 1)
+    w = Window.partitionBy("log_name", "generation").orderBy("captured_at").rowsBetween(
+        Window.unboundedPreceding, -1)
+    base = F.when(F.col("generation") == F.col("s_gen"), F.col("s_next")).otherwise(F.lit(1))
+    pieces = pieces.withColumn("_base", base + F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    exploded = pieces.select("log_name", "generation", "_base", "_n", F.posexplode("_p").alias("_i", "line"))
+    return (exploded.where(F.col("_i") < F.col("_n"))
+            .select("log_name", "generation", (F.col("_base") + F.col("_i")).cast("long").alias("line_no"),
+                    "line"))
+
+
+def _open_lines(sink: CommittedSink, state: DataFrame) -> DataFrame:
+    """Stored lines of every log's open event."""
+    lines = sink.read("lines", LINE_SCHEMA)
+    keys = state.select("log_name", "generation", "open_line")
+    return (lines.join(keys, ["log_name", "generation"])
+            .where(F.col("line_no") >= F.col("open_line")).select("log_name", "generation", "line_no", "line"))
+
+
+def process_batch(sink: CommittedSink, batch: DataFrame, batch_id: int) -> None:
+    if sink.is_committed(batch_id):
+        return
+    state = current_state(sink).persist(StorageLevel.MEMORY_AND_DISK)
+    advanced = _advance(batch.dropDuplicates(["log_name", "captured_at"]), state)
+    advanced = advanced.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        new_lines = _delta_lines(advanced).persist(StorageLevel.MEMORY_AND_DISK)
+        touched = advanced.select("log_name").distinct()
+        old_open = _open_lines(sink, state.join(touched, "log_name", "left_semi"))
+        candidates = old_open.unionByName(new_lines)
+        events = parse_events(candidates, file_cols=("log_name", "generation"))
+
+        last_gen = advanced.groupBy("log_name").agg(F.max("generation").alias("live_gen"))
+        per_gen = Window.partitionBy("log_name", "generation")
+        marked = (events.join(last_gen, "log_name")
+                  .withColumn("_last", F.col("line_start") == F.max("line_start").over(per_gen)))
+        complete = ~F.col("_last") | (F.col("generation") < F.col("live_gen"))
+        emitted = marked.where(complete).select(*EVENT_COLUMNS)
+        open_start = (marked.where(~complete).select("log_name", "generation", F.col("line_start").alias("o")))
+
+        last = (advanced.groupBy("log_name")
+                .agg(F.max(F.struct("captured_at", "generation", "usable_end", "_len")).alias("_l")))
+        live_lines = (new_lines.join(last_gen, "log_name").where(F.col("generation") == F.col("live_gen"))
+                      .groupBy("log_name").agg(F.max("line_no").alias("_max_line")))
+        prior = state.select("log_name", F.col("generation").alias("p_gen"), F.col("offset").alias("p_off"),
+                             F.col("next_line").alias("p_next"), F.col("open_line").alias("p_open"))
+        new_state = (last.join(prior, "log_name", "left").join(live_lines, "log_name", "left")
+                     .join(open_start.withColumnRenamed("generation", "og"), "log_name", "left"))
+        gen = F.col("_l.generation")
+        same = gen == F.col("p_gen")
+        next_line = F.coalesce(F.col("_max_line") + 1, F.when(same, F.col("p_next")), F.lit(1))
+        offset = F.greatest(F.col("_l.usable_end"), F.when(same, F.col("p_off")).otherwise(F.lit(0)))
+        new_state = new_state.select(
+            "log_name", gen.alias("generation"), offset.cast("long").alias("offset"),
+            F.col("_l._len").alias("last_len"), next_line.cast("long").alias("next_line"),
+            F.coalesce(F.col("o"), next_line).cast("long").alias("open_line"),
+            F.col("_l.captured_at").alias("last_captured_at"), F.lit(batch_id).cast("long").alias("seq"))
+        sink.commit(batch_id, {"lines": new_lines, "events": emitted, "state": new_state})
+        new_lines.unpersist()
+    finally:
+        advanced.unpersist()
+        state.unpersist()
+
+
+def run_snapshot_ingest(stream: DataFrame, work_root: str, once: bool = True,
+                        trigger_seconds: int = DEFAULT_TRIGGER_SECONDS) -> StreamingQuery:
+    sink = CommittedSink(stream.sparkSession, f"{work_root}/sink")
+    return _start(stream, lambda df, i: process_batch(sink, df, i), f"{work_root}/checkpoint", once,
+                  trigger_seconds)
+
+
+def read_snapshot_events(spark: SparkSession, work_root: str) -> DataFrame:
+    """Emitted events plus the still-open last event of each live generation."""
+    sink = CommittedSink(spark, f"{work_root}/sink")
+    emitted = sink.read("events", EVENT_SCHEMA)
+    open_events = parse_events(_open_lines(sink, current_state(sink)), file_cols=("log_name", "generation"))
+    return emitted.unionByName(open_events.select(*EVENT_COLUMNS))
