@@ -15,20 +15,22 @@ from pyspark.sql import functions as F
 
 # The header time format, as strptime and as a Spark pattern.
 LOG_TIME_FORMAT = "%Y-%m-%d %H:%M:%S.%f%z"
-_WALL_PATTERN = "yyyy-MM-dd HH:mm:ss.SSSZ"
 _MICROS_PER_MINUTE = 60_000_000
 
 
 def log_time_to_instant(raw: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS.mmm±HHMM`` text to a timestamp, null if impossible."""
-    wall = F.try_to_timestamp(F.concat(F.substring(raw, 1, 23), F.lit("+0000")),
-                              F.lit(_WALL_PATTERN))
+    def part(start: int, length: int) -> Column:
+        return F.substring(raw, start, length).try_cast("int")
+
+    seconds = F.substring(raw, 18, 6).try_cast("decimal(8,6)")
+    wall = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds,
+                                F.lit("UTC"))
     sign = F.when(F.substring(raw, 24, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     off_h = F.substring(raw, 25, 2).try_cast("long")
     off_m = F.substring(raw, 27, 2).try_cast("long")
     offset = sign * (off_h * 60 + off_m) * F.lit(_MICROS_PER_MINUTE)
-    ok = (wall.isNotNull() & (off_h <= 23) & (off_m <= 59)
-          & (F.substring(raw, 1, 4) != "0000"))
+    ok = wall.isNotNull() & (off_h <= 23) & (off_m <= 59) & (part(1, 4) >= 1)
     return F.when(ok, F.timestamp_micros(F.unix_micros(wall) - offset))
 
 

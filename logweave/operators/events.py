@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.functions.text import PY_WHITESPACE_CLASS, is_blank, strip_whitespace
 from logweave.functions.timestamps import log_time_to_instant
 
 # Header grammar, anchored at the line start: time with exactly three fraction
@@ -25,13 +26,14 @@ from logweave.functions.timestamps import log_time_to_instant
 # no '#', ':' or white space, an optional '#method' of word characters, then
 # ':' and the message. (?s)(?U) make '.', '\w', '\d' and '\s' match as in
 # Python's re on a single line.
+_WS = f"[{PY_WHITESPACE_CLASS}]"
 HEADER_PATTERN = (
     r"(?s)(?U)^(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}[+-]\d{4})"
-    r"\s+\[id=(\d+)\]"
-    r"\s+([A-Z]+)"
-    r"\s+([^#\s:]+)"
-    r"(?:#(\w+))?"
-    r":\s?(.*)$"
+    + _WS + r"+\[id=(\d+)\]"
+    + _WS + r"+([A-Z]+)"
+    + _WS + f"+([^#:{PY_WHITESPACE_CLASS}]+)"
+    + r"(?:#(\w+))?"
+    + ":" + _WS + r"?(.*)$"
 )
 
 DEFAULT_CHUNK_LINES = 1 << 16
@@ -42,15 +44,12 @@ PARSED_EVENT_COLUMNS = [
 ]
 
 
-def strip_whitespace(c: Column) -> Column:
-    """Remove leading and trailing white space, tabs and Unicode spaces included."""
-    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-
-
 def clean_lines(lines: DataFrame, file_cols: tuple[str, ...] = ("source_file",)) -> DataFrame:
     """Drop one leading byte-order mark from line 1 and one trailing CR from each line."""
-    line = F.regexp_replace(F.col("line"), "\r\\z", "")
-    line = F.when(F.col("line_no") == 1, F.regexp_replace(line, "\\A\ufeff", "")).otherwise(line)
+    raw = F.col("line")
+    line = F.when(raw.endswith("\r"), F.expr("substring(line, 1, char_length(line) - 1)")).otherwise(raw)
+    line = F.when((F.col("line_no") == 1) & line.startswith("\ufeff"), F.substring(line, 2, 1 << 30)) \
+        .otherwise(line)
     return lines.select(*file_cols, "line_no", line.alias("line"))
 
 
@@ -58,10 +57,27 @@ def is_header(line: Column) -> Column:
     return line.rlike(HEADER_PATTERN)
 
 
+# Separates the captured groups when a header is rewritten in one regex pass.
+_SEP = "\u0001"
+
+
+def header_groups(line: Column) -> Column:
+    """The six captured groups of a header line, from a single regex evaluation.
+
+    The line is rewritten to its groups joined by a separator; a line that
+    already holds the separator falls back to one extraction per group.
+    """
+    fast = F.split(F.regexp_replace(line, HEADER_PATTERN, _SEP.join(f"${i}" for i in range(1, 7))), _SEP, -1)
+    slow = F.array(*[F.regexp_extract(line, HEADER_PATTERN, i) for i in range(1, 7)])
+    return F.when(line.contains(_SEP), slow).otherwise(fast)
+
+
 def header_fields(line: Column) -> list[Column]:
-    """Columns extracted from a header line (null-safe on non-headers)."""
+    """Columns extracted from a header line."""
+    g = header_groups(line)
+
     def group(i: int) -> Column:
-        return F.regexp_extract(line, HEADER_PATTERN, i)
+        return F.get(g, i - 1)
 
     raw_time = group(1)
     return [
@@ -78,8 +94,8 @@ def header_fields(line: Column) -> list[Column]:
 def header_extract(lines: DataFrame) -> DataFrame:
     """One row per header line with its parsed fields."""
     cleaned = clean_lines(lines)
-    return (cleaned.where(is_header(F.col("line")))
-            .select("source_file", "line_no", *header_fields(F.col("line"))))
+    headers = cleaned.where(is_header(F.col("line"))).select("source_file", "line_no", "line")
+    return headers.select("source_file", "line_no", *header_fields(F.col("line")))
 
 
 def assign_event_starts(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
@@ -90,9 +106,12 @@ def assign_event_starts(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES
     """
     chunk = F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long")
     files = list(file_cols)
-    marked = (clean_lines(lines, file_cols)
-              .withColumn("is_header", is_header(F.col("line")))
-              .withColumn("chunk", chunk))
+    # Hash-partition by (file, chunk) before the regex: the window and the
+    # per-chunk summary need exactly this partitioning, and the header test
+    # then runs in parallel however few input splits there are.
+    marked = (clean_lines(lines, file_cols).withColumn("chunk", chunk)
+              .repartition(*files, "chunk")
+              .withColumn("is_header", is_header(F.col("line"))))
     header_no = F.when(F.col("is_header"), F.col("line_no"))
     in_chunk = Window.partitionBy(*files, "chunk").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -122,7 +141,7 @@ def parse_events(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
                     F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("body")))
     header = F.col("body")[0]["line"]
     continuation = F.transform(F.slice(F.col("body"), 2, 1 << 30), lambda x: x["line"])
-    stack = F.filter(continuation, lambda x: x.rlike(r"(?U)\S"))
+    stack = F.filter(continuation, lambda x: ~is_blank(x))
     return grouped.select(
         *file_cols, "line_start", "line_end",
         *header_fields(header),
