@@ -41,7 +41,8 @@ EVENT_COLUMNS = ["log_name", "generation", "line_start", "line_end", "timestamp"
 
 
 def capture_stream(spark: SparkSession, folder: str, glob: str = "*.parquet") -> DataFrame:
-    return spark.readStream.schema(SNAPSHOTS).option("pathGlobFilter", glob).parquet(folder)
+    return (spark.readStream.schema(SNAPSHOTS).option("pathGlobFilter", glob)
+            .option("recursiveFileLookup", "true").parquet(folder))
 
 
 def current_state(sink: CommittedSink) -> DataFrame:
