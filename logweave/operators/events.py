@@ -109,7 +109,12 @@ def assign_event_starts(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES
     # Hash-partition by (file, chunk) before the regex: the window and the
     # per-chunk summary need exactly this partitioning, and the header test
     # then runs in parallel however few input splits there are.
-    marked = (clean_lines(lines, file_cols).withColumn("chunk", chunk)
+    # The keys are never null; saying so up front keeps both uses of this
+    # exchange identical, so Spark reuses it instead of shuffling twice.
+    keys_present = F.col("line_no").isNotNull()
+    for c in files:
+        keys_present = keys_present & F.col(c).isNotNull()
+    marked = (clean_lines(lines, file_cols).where(keys_present).withColumn("chunk", chunk)
               .repartition(*files, "chunk")
               .withColumn("is_header", is_header(F.col("line"))))
     header_no = F.when(F.col("is_header"), F.col("line_no"))
