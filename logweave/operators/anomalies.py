@@ -17,9 +17,10 @@ they carry and their historical impact (events, files, recency).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.functions.sequence import number_in_order
 from logweave.operators.aggregates import utc_hour, with_template_text
 
 FINDING_COLUMNS = ["kind", "subject", "window_start", "count", "baseline", "score", "detail"]
@@ -86,10 +87,9 @@ def prioritize_issues(events: DataFrame, templates: DataFrame) -> DataFrame:
     age_days = (F.unix_micros(latest) - F.unix_micros("last_seen")) / F.lit(86_400_000_000.0)
     recency = F.lit(1.0) / (F.lit(1.0) + F.coalesce(age_days, F.lit(30.0)) / F.lit(7.0))
     score = (F.col("_worst.w") * F.log1p("events") * (F.lit(1.0) + F.log1p("files")) * (F.lit(0.5) + recency))
-    scored = per.withColumn("score", score)
-    # One row per template: the ranking window runs on the template dimension.
-    ranked = scored.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.col("score").desc(), F.col("template_id"))).cast("long"))
+    scored = per.withColumn("score", score).withColumn("_band", F.floor(-F.col("score") * 1000).cast("long"))
+    # Ranked through score bands, so no single task sorts every template.
+    ranked = number_in_order(scored, "_band", [F.col("score").desc(), F.col("template_id")], "rank")
     return with_template_text(ranked, templates).select(
         "rank", "template_id", "template", F.col("_worst.level").alias("worst_level"), "events", "files",
         "first_seen", "last_seen", "score").orderBy("rank")
