@@ -15,9 +15,9 @@ PY_WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
                  "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
                  "\u2028\u2029\u202f\u205f\u3000")
 
-# The same set as the body of a Java regex character class.
-PY_WHITESPACE_CLASS = ("\\t\\n\\x0B\\f\\r\\x1C-\\x1F \\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029"
-                       "\\u202F\\u205F\\u3000")
+# The same set as the body of a Java regex character class, for patterns
+# with the (?U) flag: Unicode White_Space plus U+001C to U+001F.
+PY_WHITESPACE_CLASS = "\\s\\x1C-\\x1F"
 
 
 def strip_whitespace(c: Column) -> Column:
@@ -32,4 +32,4 @@ def is_blank(c: Column) -> Column:
 
 def split_tokens(c: Column) -> Column:
     """Python's ``str.split()``: tokens separated by runs of white space."""
-    return F.filter(F.split(c, f"[{PY_WHITESPACE_CLASS}]+"), lambda t: t != "")
+    return F.filter(F.split(c, f"(?U)[{PY_WHITESPACE_CLASS}]+"), lambda t: t != "")

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logweave.functions.once import with_struct_once
 from logweave.functions.text import PY_WHITESPACE_CLASS, is_blank, strip_whitespace
 from logweave.functions.timestamps import log_time_to_instant
 
@@ -74,8 +75,11 @@ def header_groups(line: Column) -> Column:
 
 def header_fields(line: Column) -> list[Column]:
     """Columns extracted from a header line."""
-    g = header_groups(line)
+    return fields_from_groups(header_groups(line))
 
+
+def fields_from_groups(g: Column) -> list[Column]:
+    """Header columns from the array of ``header_groups``."""
     def group(i: int) -> Column:
         return F.get(g, i - 1)
 
@@ -94,8 +98,10 @@ def header_fields(line: Column) -> list[Column]:
 def header_extract(lines: DataFrame) -> DataFrame:
     """One row per header line with its parsed fields."""
     cleaned = clean_lines(lines)
-    headers = cleaned.where(is_header(F.col("line"))).select("source_file", "line_no", "line")
-    return headers.select("source_file", "line_no", *header_fields(F.col("line")))
+    headers = cleaned.where(is_header(F.col("line"))).select(
+        "source_file", "line_no", header_groups(F.col("line")).alias("_g"))
+    return with_struct_once(headers, "_h", F.struct(*fields_from_groups(F.col("_g"))),
+                            keep=["source_file", "line_no"]).select("source_file", "line_no", "_h.*")
 
 
 def assign_event_starts(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
@@ -147,20 +153,22 @@ def parse_events(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
     header = F.col("body")[0]["line"]
     continuation = F.transform(F.slice(F.col("body"), 2, 1 << 30), lambda x: x["line"])
     stack = F.filter(continuation, lambda x: ~is_blank(x))
-    return grouped.select(
-        *file_cols, "line_start", "line_end",
-        *header_fields(header),
-        F.when(F.size(stack) > 0, F.array_join(stack, "\n")).alias("stack_trace"),
-        F.array_join(F.transform(F.col("body"), lambda x: x["line"]), "\n").alias("raw"),
-    )
+    # The groups are computed in their own projection, then every field is
+    # built from them once, so filters on the fields never repeat the regex.
+    grouped = grouped.select(*file_cols, "line_start", "line_end", header_groups(header).alias("_g"),
+                             F.when(F.size(stack) > 0, F.array_join(stack, "\n")).alias("stack_trace"),
+                             F.array_join(F.transform(F.col("body"), lambda x: x["line"]), "\n").alias("raw"))
+    fields = F.struct(*fields_from_groups(F.col("_g")), F.col("stack_trace"), F.col("raw"))
+    parsed = with_struct_once(grouped, "_e", fields, keep=[*file_cols, "line_start", "line_end"])
+    return parsed.select(*file_cols, "line_start", "line_end", "_e.*")
 
 
 def parse_rejects(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Lines parsing drops or cannot date: preamble lines and headers with impossible times."""
     starts = assign_event_starts(lines, chunk_lines)
-    bad_time = F.col("is_header") & log_time_to_instant(
-        F.regexp_extract(F.col("line"), HEADER_PATTERN, 1)).isNull()
+    # A header starts with its 28-character time text.
+    header_time = log_time_to_instant(F.substring(F.col("line"), 1, 28))
     reason = (F.when(F.col("line_start").isNull(), F.lit("preamble"))
-              .when(bad_time, F.lit("bad_time")))
+              .when(F.col("is_header") & header_time.isNull(), F.lit("bad_time")))
     return (starts.select("source_file", "line_no", reason.alias("reason"), "line")
             .where(F.col("reason").isNotNull()))

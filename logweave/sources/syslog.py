@@ -12,16 +12,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.functions.once import with_struct_once
+
 SYSLOG_PATTERN = (r"(?s)(?U)^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})\.(\d+)([+-])(\d\d):(\d\d) "
                   r"(.*\[\d*\]): (.*)")
 
 _MICROS_PER_MINUTE = 60_000_000
 
 
+_SEP = "\u0001"
+
+
+def _groups(line):
+    """The seven captured groups from one regex evaluation (one per group if the line holds the separator)."""
+    fast = F.split(F.regexp_replace(line, SYSLOG_PATTERN, _SEP.join(f"${i}" for i in range(1, 8))), _SEP, -1)
+    slow = F.array(*[F.regexp_extract(line, SYSLOG_PATTERN, i) for i in range(1, 8)])
+    return F.when(line.contains(_SEP), slow).otherwise(fast)
+
+
 def syslog_scan(lines: DataFrame) -> DataFrame:
     """``source_file, line_no, line`` to ``source_file, line_no, timestamp, system, message, line``."""
+    matched = lines.where(F.col("line").rlike(SYSLOG_PATTERN)).withColumn("_g", _groups(F.col("line")))
+
     def group(i: int):
-        return F.regexp_extract(F.col("line"), SYSLOG_PATTERN, i)
+        return F.get(F.col("_g"), i - 1)
 
     wall = F.try_to_timestamp(F.concat(group(1), F.lit("+00:00")), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
     micros = F.rpad(F.substring(group(2), 1, 6), 6, "0").try_cast("long")
@@ -30,7 +44,7 @@ def syslog_scan(lines: DataFrame) -> DataFrame:
     offset = sign * (off_h * 60 + off_m) * F.lit(_MICROS_PER_MINUTE)
     ts = F.when(wall.isNotNull() & micros.isNotNull() & (off_h <= 23) & (off_m <= 59),
                 F.timestamp_micros(F.unix_micros(wall) + micros - offset))
-    parsed = (lines.where(F.col("line").rlike(SYSLOG_PATTERN))
-              .select("source_file", "line_no", ts.alias("timestamp"), group(6).alias("system"),
-                      group(7).alias("message"), "line"))
-    return parsed.where(F.col("timestamp").isNotNull())
+    fields = F.struct(ts.alias("timestamp"), group(6).alias("system"), group(7).alias("message"))
+    parsed = with_struct_once(matched, "_r", fields, keep=["source_file", "line_no", "line"])
+    return (parsed.where(F.col("_r.timestamp").isNotNull())
+            .select("source_file", "line_no", "_r.timestamp", "_r.system", "_r.message", "line"))
