@@ -37,6 +37,9 @@ HEADER_PATTERN = (
     + ":" + _WS + r"?(.*)$"
 )
 
+# A different header grammar can be passed as ``pattern``: it must capture, in
+# order, the time text, thread id, level, logger, method (optional) and message.
+
 DEFAULT_CHUNK_LINES = 1 << 16
 
 PARSED_EVENT_COLUMNS = [
@@ -54,22 +57,22 @@ def clean_lines(lines: DataFrame, file_cols: tuple[str, ...] = ("source_file",))
     return lines.select(*file_cols, "line_no", line.alias("line"))
 
 
-def is_header(line: Column) -> Column:
-    return line.rlike(HEADER_PATTERN)
+def is_header(line: Column, pattern: str = HEADER_PATTERN) -> Column:
+    return line.rlike(pattern)
 
 
 # Separates the captured groups when a header is rewritten in one regex pass.
 _SEP = "\u0001"
 
 
-def header_groups(line: Column) -> Column:
+def header_groups(line: Column, pattern: str = HEADER_PATTERN) -> Column:
     """The six captured groups of a header line, from a single regex evaluation.
 
     The line is rewritten to its groups joined by a separator; a line that
     already holds the separator falls back to one extraction per group.
     """
-    fast = F.split(F.regexp_replace(line, HEADER_PATTERN, _SEP.join(f"${i}" for i in range(1, 7))), _SEP, -1)
-    slow = F.array(*[F.regexp_extract(line, HEADER_PATTERN, i) for i in range(1, 7)])
+    fast = F.split(F.regexp_replace(line, pattern, _SEP.join(f"${i}" for i in range(1, 7))), _SEP, -1)
+    slow = F.array(*[F.regexp_extract(line, pattern, i) for i in range(1, 7)])
     return F.when(line.contains(_SEP), slow).otherwise(fast)
 
 
@@ -95,17 +98,18 @@ def fields_from_groups(g: Column) -> list[Column]:
     ]
 
 
-def header_extract(lines: DataFrame) -> DataFrame:
+def header_extract(lines: DataFrame, pattern: str = HEADER_PATTERN) -> DataFrame:
     """One row per header line with its parsed fields."""
     cleaned = clean_lines(lines)
-    headers = cleaned.where(is_header(F.col("line"))).select(
-        "source_file", "line_no", header_groups(F.col("line")).alias("_g"))
+    headers = cleaned.where(is_header(F.col("line"), pattern)).select(
+        "source_file", "line_no", header_groups(F.col("line"), pattern).alias("_g"))
     return with_struct_once(headers, "_h", F.struct(*fields_from_groups(F.col("_g"))),
                             keep=["source_file", "line_no"]).select("source_file", "line_no", "_h.*")
 
 
 def assign_event_starts(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
-                        file_cols: tuple[str, ...] = ("source_file",)) -> DataFrame:
+                        file_cols: tuple[str, ...] = ("source_file",),
+                        pattern: str = HEADER_PATTERN) -> DataFrame:
     """Cleaned lines with ``is_header`` and ``line_start`` (null for preamble).
 
     ``file_cols`` name the columns that identify one file.
@@ -122,7 +126,7 @@ def assign_event_starts(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES
         keys_present = keys_present & F.col(c).isNotNull()
     marked = (clean_lines(lines, file_cols).where(keys_present).withColumn("chunk", chunk)
               .repartition(*files, "chunk")
-              .withColumn("is_header", is_header(F.col("line"))))
+              .withColumn("is_header", is_header(F.col("line"), pattern)))
     header_no = F.when(F.col("is_header"), F.col("line_no"))
     in_chunk = Window.partitionBy(*files, "chunk").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -140,13 +144,13 @@ def assign_event_starts(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES
 
 
 def parse_events(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
-                 file_cols: tuple[str, ...] = ("source_file",)) -> DataFrame:
+                 file_cols: tuple[str, ...] = ("source_file",), pattern: str = HEADER_PATTERN) -> DataFrame:
     """Raw lines ``(source_file, line_no, line)`` to one row per event.
 
     ``stack_trace`` holds the non-blank continuation lines joined by LF (null if
     none) and ``raw`` the header and every continuation line.
     """
-    starts = assign_event_starts(lines, chunk_lines, file_cols).where(F.col("line_start").isNotNull())
+    starts = assign_event_starts(lines, chunk_lines, file_cols, pattern).where(F.col("line_start").isNotNull())
     grouped = (starts.groupBy(*file_cols, "line_start")
                .agg(F.max("line_no").alias("line_end"),
                     F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("body")))
@@ -155,7 +159,7 @@ def parse_events(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
     stack = F.filter(continuation, lambda x: ~is_blank(x))
     # The groups are computed in their own projection, then every field is
     # built from them once, so filters on the fields never repeat the regex.
-    grouped = grouped.select(*file_cols, "line_start", "line_end", header_groups(header).alias("_g"),
+    grouped = grouped.select(*file_cols, "line_start", "line_end", header_groups(header, pattern).alias("_g"),
                              F.when(F.size(stack) > 0, F.array_join(stack, "\n")).alias("stack_trace"),
                              F.array_join(F.transform(F.col("body"), lambda x: x["line"]), "\n").alias("raw"))
     fields = F.struct(*fields_from_groups(F.col("_g")), F.col("stack_trace"), F.col("raw"))
@@ -163,9 +167,10 @@ def parse_events(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
     return parsed.select(*file_cols, "line_start", "line_end", "_e.*")
 
 
-def parse_rejects(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+def parse_rejects(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
+                  pattern: str = HEADER_PATTERN) -> DataFrame:
     """Lines parsing drops or cannot date: preamble lines and headers with impossible times."""
-    starts = assign_event_starts(lines, chunk_lines)
+    starts = assign_event_starts(lines, chunk_lines, pattern=pattern)
     # A header starts with its 28-character time text.
     header_time = log_time_to_instant(F.substring(F.col("line"), 1, 28))
     reason = (F.when(F.col("line_start").isNull(), F.lit("preamble"))

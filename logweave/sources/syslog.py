@@ -48,3 +48,9 @@ def syslog_scan(lines: DataFrame) -> DataFrame:
     parsed = with_struct_once(matched, "_r", fields, keep=["source_file", "line_no", "line"])
     return (parsed.where(F.col("_r.timestamp").isNotNull())
             .select("source_file", "line_no", "_r.timestamp", "_r.system", "_r.message", "line"))
+
+
+def read_syslog(spark, paths, glob: str | None = None) -> DataFrame:
+    """Parsed syslog lines of the files under ``paths``."""
+    from logweave.sources.text import read_log_text
+    return syslog_scan(read_log_text(spark, paths, glob))

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from logweave.operators.events import header_extract, parse_events, parse_rejects
+from logweave.operators.events import HEADER_PATTERN, header_extract, parse_events, parse_rejects
 from logweave.sources.tables import read_table
 
 T = "2026-05-18 03:20:00.123+0000"
@@ -128,3 +128,13 @@ def test_no_leak_between_files(spark):
     got = {(r.source_file, r.line_start, r.line_end) for r in parse_events(df, chunk_lines=1).collect()}
     assert got == {("/x", 1, 2), ("/y", 2, 2)}
     assert parse_events(df).where(F.col("source_file") == "/y").first().stack_trace is None
+
+
+def test_header_pattern_is_a_parameter(spark):
+    # A made-up grammar that also accepts '$' in the method name.
+    pattern = HEADER_PATTERN.replace(r"(?:#(\w+))?", r"(?:#([\w$]+))?")
+    rows = [("/f", 1, T + " [id=1]\tINFO\tx.Run#lambda$run$0: kept"), ("/f", 2, "tail")]
+    df = spark.createDataFrame(rows, "source_file string, line_no long, line string")
+    assert parse_events(df).count() == 0
+    got = parse_events(df, pattern=pattern).first()
+    assert (got.method, got.message, got.line_end) == ("lambda$run$0", "kept", 2)
