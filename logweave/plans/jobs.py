@@ -226,8 +226,11 @@ def parse_events(spark: SparkSession, root: str) -> DataFrame:
     return ev.parse_events(_lines(spark, root))
 
 
-def parse_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return ev.parse_rejects(_lines(spark, root))
+def parse_rejects(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Writes the rejected lines to ``path`` (beside a store's events) and returns them."""
+    rejects = ev.parse_rejects(_lines(spark, root))
+    rejects.write.mode("errorifexists").parquet(_out(spark, path, "rejects"))
+    return rejects
 
 
 def mask_messages(spark: SparkSession, root: str) -> DataFrame:

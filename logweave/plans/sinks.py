@@ -3,7 +3,8 @@
 Each function returns the rows it writes (so they can be checked or reused)
 and, given a path, writes them with Spark's text or JSON writer. Rows are
 written in order: the frame is globally sorted, so the part files, read in
-name order, hold the lines in order.
+name order, hold the lines in order. A sink never replaces an existing path:
+writing to one that exists fails, so give each run a new path.
 """
 
 from __future__ import annotations
@@ -37,7 +38,7 @@ def report_time(ts: Column) -> Column:
 
 def write_lines(rows: DataFrame, path: str | None) -> None:
     if path is not None:
-        rows.orderBy("line_no").select("text").write.mode("overwrite").text(path)
+        rows.orderBy("line_no").select("text").write.mode("errorifexists").text(path)
 
 
 def events_json(events: DataFrame, templates: DataFrame, path: str | None = None) -> DataFrame:
@@ -47,7 +48,7 @@ def events_json(events: DataFrame, templates: DataFrame, path: str | None = None
               for k in JSON_KEYS]
     out = joined.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("json"))
     if path is not None:
-        out.write.mode("overwrite").text(path)
+        out.write.mode("errorifexists").text(path)
     return out
 
 
