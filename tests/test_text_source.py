@@ -41,3 +41,15 @@ def test_events_from_files(spark, tmp_path):
     ev = parse_events(read_log_text(spark, str(tmp_path))).orderBy("line_start").collect()
     assert [(e.line_start, e.line_end, e.stack_trace) for e in ev] == [(1, 2, "  at frame"), (3, 3, None)]
     assert os.path.basename(ev[0].source_file) == "x.log"
+
+
+def test_listing_of_a_real_folder_feeds_discovery(spark, tmp_path):
+    from logweave.sources.discovery import listing_from_paths, log_discovery
+    logs = tmp_path / "logs"
+    (logs / "old").mkdir(parents=True)
+    for name in ("agent one.log", "agent.log.1", "notes.txt", "x.crash"):
+        (logs / name).write_text("line\n")
+    (logs / "old" / "deep.log").write_text("line\n")
+    listing = listing_from_paths(spark, [str(tmp_path)])
+    got = [r.path for r in log_discovery(listing, [str(logs)]).orderBy("position").collect()]
+    assert got == [str(logs / "agent one.log"), str(logs / "agent.log.1"), str(logs / "x.crash")]
