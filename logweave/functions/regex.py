@@ -3,9 +3,10 @@
 Rules are written with Python's ``re`` syntax. Java's engine differs in a few
 places that matter here: named groups are ``(?<name>...)`` and may only hold
 letters and digits, ``\\w``, ``\\d`` and ``\\s`` are ASCII-only unless
-``UNICODE_CHARACTER_CLASS`` is set, and ``.`` also stops at ``\\r`` and U+2028
-unless ``UNIX_LINES`` is set. ``to_java_regex`` rewrites a pattern so that it
-means on the JVM what it means in Python.
+``UNICODE_CHARACTER_CLASS`` is set (and even then ``\\s`` lacks U+001C to
+U+001F, which Python counts as white space), and ``.`` also stops at ``\\r``
+and U+2028 unless ``UNIX_LINES`` is set. ``to_java_regex`` rewrites a pattern
+so that it means on the JVM what it means in Python.
 """
 
 from __future__ import annotations
@@ -28,6 +29,39 @@ def python_regex_error(pattern: str) -> str | None:
     return None
 
 
+def _widen_whitespace(pattern: str) -> str:
+    """Make ``\\s`` and ``\\S`` cover Python's white space (Java's lacks U+001C to U+001F)."""
+    out, i, in_class = [], 0, False
+    while i < len(pattern):
+        ch = pattern[i]
+        if ch == "\\" and i + 1 < len(pattern):
+            nxt = pattern[i + 1]
+            if nxt == "s":
+                out.append("\\s\\x1C-\\x1F" if in_class else "[\\s\\x1C-\\x1F]")
+            elif nxt == "S":
+                out.append("[\\S&&[^\\x1C-\\x1F]]")
+            else:
+                out.append(ch + nxt)
+            i += 2
+            continue
+        if ch == "[" and not in_class:
+            in_class = True
+            out.append(ch)
+            i += 1
+            if i < len(pattern) and pattern[i] == "^":
+                out.append("^")
+                i += 1
+            if i < len(pattern) and pattern[i] == "]":
+                out.append("\\]")
+                i += 1
+            continue
+        if ch == "]" and in_class:
+            in_class = False
+        out.append(ch)
+        i += 1
+    return "".join(out)
+
+
 def to_java_regex(pattern: str) -> str:
     """Rewrite a Python regex for Java's ``java.util.regex``."""
     names: dict[str, str] = {}
@@ -42,4 +76,4 @@ def to_java_regex(pattern: str) -> str:
 
     out = _NAMED_GROUP.sub(group, pattern)
     out = _NAMED_REF.sub(ref, out)
-    return JAVA_PY_FLAGS + out
+    return JAVA_PY_FLAGS + _widen_whitespace(out)
