@@ -177,3 +177,24 @@ def parse_rejects(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
               .when(F.col("is_header") & header_time.isNull(), F.lit("bad_time")))
     return (starts.select("source_file", "line_no", reason.alias("reason"), "line")
             .where(F.col("reason").isNotNull()))
+
+
+def rejects_from_events(lines: DataFrame, events: DataFrame,
+                        file_cols: tuple[str, ...] = ("source_file",)) -> DataFrame:
+    """The rows of ``parse_rejects`` derived from already parsed events.
+
+    Preamble lines are those before a file's first event (every line of a
+    file without events); undated headers are the first lines of events with
+    no timestamp. Only a small per-file table meets the lines, so no second
+    window runs over them.
+    """
+    files = list(file_cols)
+    first = events.groupBy(*files).agg(F.min("line_start").alias("_first"))
+    cleaned = clean_lines(lines, file_cols)
+    preamble = (cleaned.join(first, files, "left")
+                .where(F.col("_first").isNull() | (F.col("line_no") < F.col("_first")))
+                .select(*files, "line_no", F.lit("preamble").alias("reason"), "line"))
+    bad_time = (events.where(F.col("timestamp").isNull())
+                .select(*files, F.col("line_start").alias("line_no"), F.lit("bad_time").alias("reason"),
+                        F.substring_index(F.col("raw"), "\n", 1).alias("line")))
+    return preamble.unionByName(bad_time)

@@ -138,3 +138,11 @@ def test_header_pattern_is_a_parameter(spark):
     assert parse_events(df).count() == 0
     got = parse_events(df, pattern=pattern).first()
     assert (got.method, got.message, got.line_end) == ("lambda$run$0", "kept", 2)
+
+
+def test_rejects_from_events_equal_parse_rejects(spark, odd_root, lines):
+    from logweave.operators.events import rejects_from_events
+    for df in (lines, read_table(spark, odd_root, "log_lines")):
+        want = parse_rejects(df)
+        got = rejects_from_events(df, parse_events(df))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
