@@ -8,9 +8,11 @@ per file would put a whole file, and the controller log is a large share of
 all lines, into one task. Instead each file is cut into chunks of
 ``chunk_lines`` lines: the running maximum is taken per chunk, and lines
 before the first header of a chunk take the last header of any earlier chunk
-from a small per-chunk summary. Events are then assembled by grouping on
-``(source_file, line_start)``, so the result is the same for any split of the
-input and a line never joins another file's event.
+from a small per-chunk summary. Events are assembled inside their chunk's
+partition, and the few pieces of events that run past a chunk edge are
+gathered and appended, so all lines move through one exchange. The result is
+the same for any split of the input, and a line never joins another file's
+event.
 """
 
 from __future__ import annotations
@@ -150,10 +152,26 @@ def parse_events(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
     ``stack_trace`` holds the non-blank continuation lines joined by LF (null if
     none) and ``raw`` the header and every continuation line.
     """
+    files = list(file_cols)
     starts = assign_event_starts(lines, chunk_lines, file_cols, pattern).where(F.col("line_start").isNotNull())
-    grouped = (starts.groupBy(*file_cols, "line_start")
-               .agg(F.max("line_no").alias("line_end"),
-                    F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("body")))
+    # The lines are already partitioned by (file, chunk). Lines in their
+    # event's own chunk are grouped there, with no exchange; the few lines
+    # that continue an event from an earlier chunk (those before a chunk's
+    # first header) are gathered by event and appended.
+    head_chunk = F.floor(F.col("line_start") / F.lit(chunk_lines)).cast("long")
+    heads = (starts.where(F.col("chunk") == head_chunk)
+             .groupBy(*files, "chunk", "line_start")
+             .agg(F.max("line_no").alias("line_end"),
+                  F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("body"))
+             .drop("chunk"))
+    tails = (starts.where(F.col("chunk") != head_chunk)
+             .groupBy(*files, "line_start")
+             .agg(F.max("line_no").alias("tail_end"),
+                  F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("tail_body")))
+    grouped = (heads.join(tails, [*files, "line_start"], "left")
+               .select(*files, "line_start", F.coalesce("tail_end", "line_end").alias("line_end"),
+                       F.when(F.col("tail_body").isNull(), F.col("body"))
+                       .otherwise(F.concat("body", "tail_body")).alias("body")))
     header = F.col("body")[0]["line"]
     continuation = F.transform(F.slice(F.col("body"), 2, 1 << 30), lambda x: x["line"])
     stack = F.filter(continuation, lambda x: ~is_blank(x))
