@@ -67,3 +67,12 @@ def test_results_do_not_depend_on_partition_count(spark, tiny_root, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert one == seven
+
+
+def test_command_line_runs_a_job(spark, tiny_root, tmp_path):
+    from logweave.cli import main
+    out = tmp_path / "levels"
+    assert main(["level_counts", tiny_root, "--param", "include_ignored=true", "--out", str(out)]) == 0
+    got = {r.level: r["count"] for r in spark.read.parquet(str(out)).collect()}
+    want = {r.level: r["count"] for r in jobs.level_counts(spark, tiny_root, include_ignored=True).collect()}
+    assert got == want
