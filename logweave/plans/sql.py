@@ -20,11 +20,25 @@ ORDER BY events DESC, e.template_id
 DEFAULT_ARGS = {"level": "SEVERE"}
 
 
+VIEWS = ("log_events", "log_templates")
+
+
 def run_sql(spark: SparkSession, events: DataFrame, templates: DataFrame, query: str | None = None,
             args: dict | None = None) -> DataFrame:
-    """Run ``query`` with ``args`` over the two tables."""
+    """Run ``query`` with ``args`` over the two tables.
+
+    The views exist only while the query is analysed: the returned frame no
+    longer refers to them, so they are dropped again unless the session had
+    views of those names before.
+    """
+    existing = {t.name for t in spark.catalog.listTables() if t.isTemporary}
     events.createOrReplaceTempView("log_events")
     templates.createOrReplaceTempView("log_templates")
     if query is None:
         query, args = DEFAULT_QUERY, (DEFAULT_ARGS if args is None else args)
-    return spark.sql(query, args=args or None)
+    try:
+        return spark.sql(query, args=args or None)
+    finally:
+        for view in VIEWS:
+            if view not in existing:
+                spark.catalog.dropTempView(view)

@@ -76,3 +76,11 @@ def test_command_line_runs_a_job(spark, tiny_root, tmp_path):
     got = {r.level: r["count"] for r in spark.read.parquet(str(out)).collect()}
     want = {r.level: r["count"] for r in jobs.level_counts(spark, tiny_root, include_ignored=True).collect()}
     assert got == want
+
+
+def test_adhoc_sql_leaves_no_views_behind(spark, tiny_root):
+    from logweave.sources.tables import read_table
+    events, templates = read_table(spark, tiny_root, "log_events"), read_table(spark, tiny_root, "log_templates")
+    df = run_sql(spark, events, templates, "SELECT count(*) AS n FROM log_events")
+    assert "log_events" not in {t.name for t in spark.catalog.listTables()}
+    assert df.first().n == events.count()
