@@ -15,6 +15,7 @@ capture time. Each micro-batch, in capture order per log:
 An event split across captures is therefore emitted once, complete. The
 last event of each live generation stays open until a later capture closes
 it; ``read_snapshot_events`` adds those open events to the emitted ones.
+The new bytes of each text capture are kept too (``read_snapshot_deltas``).
 Captures older than a log's last processed capture are ignored.
 """
 
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logweave.operators.events import parse_events
-from logweave.operators.snapshots import byte_slice, usable_end
+from logweave.operators.snapshots import HTML_MARK, byte_slice, usable_end
 from logweave.schema import SNAPSHOTS
 from logweave.streaming.jobs import DEFAULT_TRIGGER_SECONDS, _start
 from logweave.streaming.sink import CommittedSink
@@ -139,7 +140,11 @@ def process_batch(sink: CommittedSink, batch: DataFrame, batch_id: int) -> None:
             F.col("_l._len").alias("last_len"), next_line.cast("long").alias("next_line"),
             F.coalesce(F.col("o"), next_line).cast("long").alias("open_line"),
             F.col("_l.captured_at").alias("last_captured_at"), F.lit(batch_id).cast("long").alias("seq"))
-        sink.commit(batch_id, {"lines": new_lines, "events": emitted, "state": new_state})
+        deltas = (advanced.where((F.col("usable_end") > F.col("start_offset"))
+                                 & ~F.col("body").contains(HTML_MARK))
+                  .select("log_name", "captured_at", "generation", "start_offset",
+                          byte_slice(F.col("body"), F.col("start_offset"), F.col("usable_end")).alias("delta")))
+        sink.commit(batch_id, {"lines": new_lines, "events": emitted, "state": new_state, "deltas": deltas})
         new_lines.unpersist()
     finally:
         advanced.unpersist()
@@ -153,6 +158,14 @@ def run_snapshot_ingest(stream: DataFrame, work_root: str, once: bool = True,
                   trigger_seconds)
 
 
+DELTA_SCHEMA = "log_name string, captured_at timestamp, generation long, start_offset long, delta string"
+
+
+def read_snapshot_deltas(spark: SparkSession, work_root: str) -> DataFrame:
+    """The new complete lines each text capture added, as the stream emitted them."""
+    return CommittedSink(spark, f"{work_root}/sink").read("deltas", DELTA_SCHEMA)
+
+
 def read_snapshot_events(spark: SparkSession, work_root: str) -> DataFrame:
     """Emitted events plus the still-open last event of each live generation."""
     sink = CommittedSink(spark, f"{work_root}/sink")
