@@ -30,7 +30,8 @@ def log_time_to_instant(raw: Column) -> Column:
     off_h = F.substring(raw, 25, 2).try_cast("long")
     off_m = F.substring(raw, 27, 2).try_cast("long")
     offset = sign * (off_h * 60 + off_m) * F.lit(_MICROS_PER_MINUTE)
-    ok = wall.isNotNull() & (off_h <= 23) & (off_m <= 59) & (part(1, 4) >= 1)
+    # Spark reads second 60 as the next minute; it is not a real time here.
+    ok = wall.isNotNull() & (off_h <= 23) & (off_m <= 59) & (part(1, 4) >= 1) & (part(18, 2) < 60)
     return F.when(ok, F.timestamp_micros(F.unix_micros(wall) - offset))
 
 

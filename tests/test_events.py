@@ -23,6 +23,8 @@ ROWS = [
     ("/a.log", 7, "2026-05-18 03:20:00 [id=3]\tINFO\tx.Run#go: no fraction"),
     ("/a.log", 8, T + " [id=4]\tINFO\tx.Run#lambda$run$0: dollar method"),
     ("/a.log", 9, T + " [id=5]\tWARNING\tx.Run$Inner#go:"),
+    ("/a.log", 10, "2026-05-18 03:20:60.000+0000 [id=7]\tINFO\tx.Run: leap second"),
+    ("/a.log", 11, "2026-05-18 24:00:00.000+0000 [id=8]\tINFO\tx.Run: hour 24"),
     ("/b.log", 1, "preamble line"),
     ("/b.log", 2, "2026-05-18 05:00:00.500-0230 [id=6]\tERROR\tb.C#m:  spaced message  \r"),
     ("/c.log", 1, "no header at all"),
@@ -99,12 +101,13 @@ def test_specific_fields(lines):
 
 def test_rejects(lines):
     got = {(r.source_file, r.line_no, r.reason) for r in parse_rejects(lines).collect()}
-    assert got == {("/a.log", 6, "bad_time"), ("/b.log", 1, "preamble"), ("/c.log", 1, "preamble")}
+    assert got == {("/a.log", 6, "bad_time"), ("/a.log", 10, "bad_time"), ("/a.log", 11, "bad_time"),
+                   ("/b.log", 1, "preamble"), ("/c.log", 1, "preamble")}
 
 
 def test_header_extract_only_headers(lines):
     got = {(r.source_file, r.line_no) for r in header_extract(lines).collect()}
-    assert got == {("/a.log", 1), ("/a.log", 6), ("/a.log", 9), ("/b.log", 2)}
+    assert got == {("/a.log", 1), ("/a.log", 6), ("/a.log", 9), ("/a.log", 10), ("/a.log", 11), ("/b.log", 2)}
 
 
 @pytest.mark.parametrize("chunk", [1, 2, 3, 7, 1 << 16])
