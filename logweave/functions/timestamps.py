@@ -13,9 +13,10 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The header time format, as strptime and as a Spark pattern.
+# The header time format, as strptime reads it.
 LOG_TIME_FORMAT = "%Y-%m-%d %H:%M:%S.%f%z"
 _MICROS_PER_MINUTE = 60_000_000
+_MICROS_PER_DAY = 86_400_000_000
 
 
 def log_time_to_instant(raw: Column) -> Column:
@@ -35,20 +36,22 @@ def log_time_to_instant(raw: Column) -> Column:
     return F.when(ok, F.timestamp_micros(F.unix_micros(wall) - offset))
 
 
-def iso_offset_time_to_instant(date_time: Column, fraction: Column, offset: Column) -> Column:
-    """``YYYY-MM-DDTHH:MM:SS``, fraction digits and ``±HH:MM`` to a timestamp.
+def utc_text(ts: Column, sep: str = " ") -> Column:
+    """``YYYY-MM-DD{sep}HH:MM:SS.ffffff``: an instant's UTC wall time.
 
-    The fraction may have any number of digits; it is cut to microseconds.
+    Computed from microseconds since the epoch, so neither the session time
+    zone nor its daylight-saving changes can shift it.
     """
-    base = F.try_to_timestamp(F.concat(date_time, offset), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
-    micros = F.rpad(F.substring(fraction, 1, 6), 6, "0").try_cast("long")
-    return F.when(base.isNotNull() & micros.isNotNull(),
-                  F.timestamp_micros(F.unix_micros(base) + micros))
-
-
-def utc_text(ts: Column, pattern: str) -> Column:
-    """Render an instant as its UTC wall time, whatever the session time zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), pattern)
+    us = F.unix_micros(ts)
+    day = F.floor(us / F.lit(_MICROS_PER_DAY))
+    rem = us - day * F.lit(_MICROS_PER_DAY)
+    date = F.date_from_unix_date(day.cast("int")).cast("string")
+    hours = F.floor(rem / F.lit(3_600_000_000)).cast("int")
+    minutes = F.floor(F.pmod(rem, F.lit(3_600_000_000)) / F.lit(_MICROS_PER_MINUTE)).cast("int")
+    seconds = F.floor(F.pmod(rem, F.lit(_MICROS_PER_MINUTE)) / F.lit(1_000_000)).cast("int")
+    micros = F.pmod(rem, F.lit(1_000_000)).cast("int")
+    clock = F.format_string("%02d:%02d:%02d.%06d", hours, minutes, seconds, micros)
+    return F.when(ts.isNotNull(), F.concat(date, F.lit(sep), clock))
 
 
 def parse_instant(value: datetime | str) -> datetime:
@@ -70,11 +73,6 @@ def parse_instant(value: datetime | str) -> datetime:
     return parsed.astimezone(timezone.utc)
 
 
-def instant_literal(value: datetime | str) -> Column:
-    """A timestamp literal for a time parameter, exact to the microsecond."""
-    return F.timestamp_micros(F.lit(epoch_micros(parse_instant(value))))
-
-
 def from_epoch_micros(micros: int | None) -> datetime | None:
     """An aware UTC datetime from microseconds since the epoch."""
     if micros is None:

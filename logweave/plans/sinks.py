@@ -28,12 +28,12 @@ JSON_KEYS = ["source_file", "line_start", "line_end", "timestamp", "timestamp_ra
 
 def iso_utc(ts: Column) -> Column:
     """``YYYY-MM-DDTHH:MM:SS.ffffff+00:00`` in UTC."""
-    return F.concat(utc_text(ts, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit("+00:00"))
+    return F.concat(utc_text(ts, "T"), F.lit("+00:00"))
 
 
 def report_time(ts: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS.ffffff+00:00`` in UTC, or ``None``."""
-    return F.coalesce(F.concat(utc_text(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit("+00:00")), F.lit("None"))
+    return F.coalesce(F.concat(utc_text(ts, " "), F.lit("+00:00")), F.lit("None"))
 
 
 def write_lines(rows: DataFrame, path: str | None) -> None:

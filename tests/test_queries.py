@@ -243,3 +243,18 @@ def test_sinks_render_exact_text(spark, ev, tmp_path):
     rep = [r.text for r in sinks.syslog_report(df, "2026-05-18T03:40:01.123446+00:00", 3.0).orderBy("line_no")
            .collect()]
     assert rep == ["[delay: 1e-05] " + SYSLOG[0][2]]
+
+
+def test_report_times_ignore_the_session_time_zone(spark):
+    # 2026-11-01 08:30 UTC is 01:30 on the Pacific clock's repeated hour.
+    rows = [event("/f", 1, "2026-11-01T08:30:00.000001+00:00", "SEVERE"),
+            event("/f", 2, "1969-12-31T23:59:59.5+00:00", "FATAL")]
+    df = spark.createDataFrame(rows, EVENTS)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = [r.text for r in sinks.fatal_report(df).orderBy("line_no").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == ["  line 1 at 2026-11-01 08:30:00.000001+00:00 ,SEVERE: m",
+                   "  line 2 at 1969-12-31 23:59:59.500000+00:00 ,FATAL: m"]
