@@ -53,3 +53,15 @@ def test_listing_of_a_real_folder_feeds_discovery(spark, tmp_path):
     listing = listing_from_paths(spark, [str(tmp_path)])
     got = [r.path for r in log_discovery(listing, [str(logs)]).orderBy("position").collect()]
     assert got == [str(logs / "agent one.log"), str(logs / "agent.log.1"), str(logs / "x.crash")]
+
+
+def test_syslog_files(spark, tmp_path):
+    from datetime import datetime
+
+    from logweave.sources.syslog import read_syslog
+    # Made-up syslog lines for the test.
+    (tmp_path / "syslog").write_text(
+        "2026-05-18T03:40:01.5+02:00 node1 sshd[811]: Accepted key\n"
+        "2026-05-18T03:40:02Z node1 sshd[1]: zulu is dropped\n")
+    got = [(r.line_no, r.timestamp, r.system) for r in read_syslog(spark, str(tmp_path)).collect()]
+    assert got == [(1, datetime(2026, 5, 18, 1, 40, 1, 500000), "node1 sshd[811]")]
