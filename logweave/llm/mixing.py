@@ -18,6 +18,8 @@ WEIGHTS = (5.0, 2.0, 1.0)
 EPOCHS = 3
 #: Rows of a source that one task orders, about.
 BUCKET_ROWS = 50_000
+#: Documents per source that may fill the gap before the first one that is too long for it.
+FILLERS = 256
 
 
 def word_count(text: Column) -> Column:
@@ -60,7 +62,8 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """``docs`` with ``size`` (words), ``source_size``, ``target`` and ``copies`` appended.
 
     The mix holds every document ``copies`` times, ``EPOCHS`` times at most. A
-    source comes as near to its target as one more document of it can bring it. Null and empty texts have size 0 and are taken like others; a
+    source stays below its target by less than the shortest document left out,
+    or nearly so in a source of very many documents. Null and empty texts have size 0 and are taken like others; a
     null source is a source of its own, and so is an empty name. Rows that repeat
     an id and size are taken or left together. ``quality`` (a positive column, by
     default the share of letters) weighs the partial pass. The same rows and seed
@@ -82,34 +85,44 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     # A document's bucket rises with its key, so buckets hold consecutive stretches of the order.
     buckets = F.greatest(F.lit(8), F.ceil(F.col("_n") / BUCKET_ROWS))
-    placed = rows.join(sources, same).withColumn("_bucket", F.floor(buckets * (1 - F.exp(-F.col("key")))))
+    # Documents longer than all that a source has left to give stand aside.
+    placed = (rows.join(sources, same).withColumn("_bucket", F.floor(buckets * (1 - F.exp(-F.col("key")))))
+              .withColumn("_fill", F.when(F.col("size") <= F.col("_rest"), F.col("size")).otherwise(F.lit(0))))
     earlier = Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (placed.groupBy("source", "_bucket").agg(F.sum("size").alias("_size"))
+    starts = (placed.groupBy("source", "_bucket").agg(F.sum("_fill").alias("_size"))
               .select(F.col("source").alias("_from"), F.col("_bucket").alias("_at"),
                       F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start")))
     upto = Window.partitionBy("source", "_bucket").orderBy("key", "id", "size")
     order = F.struct("key", "id", "size")
     ranked = written(
-        placed.withColumn("_upto", F.sum("size").over(upto))
+        placed.withColumn("_upto", F.sum("_fill").over(upto))
         .join(starts, F.col("source").eqNullSafe(F.col("_from")) & (F.col("_bucket") == F.col("_at")))
         .select("source", order.alias("_order"), "size", "_rest", (F.col("_start") + F.col("_upto")).alias("_end")),
         "ranked")
-    # The first document that is too long ends the sample; one more, of about the size of what is left, joins it.
-    fits = F.col("_end") <= F.col("_rest")
+    # The first document that is too long ends the sample; shorter ones after it fill what is left.
+    short = F.col("size") <= F.col("_rest")
+    fits = short & (F.col("_end") <= F.col("_rest"))
     cut = written(ranked.groupBy("source").agg(
         F.max(F.when(fits, F.col("_order"))).alias("_cut"),
         (F.first("_rest") - F.coalesce(F.max(F.when(fits, F.col("_end"))), F.lit(0))).alias("_left"))
         .withColumnRenamed("source", "_source"), "cuts")
-    miss = F.abs(F.col("size") - F.col("_left"))
-    last = (ranked.join(cut, same).filter(~fits & (miss < F.col("_left")))
-            .groupBy("_source").agg(F.min(F.struct(miss.alias("_miss"), "_order")).alias("_last")))
+    in_turn = F.row_number().over(Window.partitionBy("_source").orderBy("_order"))
+    none = F.array().cast(f"array<{ranked.schema['_order'].dataType.simpleString()}>")
+    last = (ranked.join(cut, same).filter(~fits & (F.col("size") > 0) & (F.col("size") <= F.col("_left")))
+            .select("_source", "_left", "_order", in_turn.alias("_turn")).filter(F.col("_turn") <= FILLERS)
+            .groupBy("_source").agg(F.first("_left").alias("_left"), F.sort_array(F.collect_list("_order")).alias("_next"))
+            .select("_source", F.aggregate(
+                "_next", F.struct(F.col("_left").alias("left"), none.alias("more")),
+                lambda had, one: F.when(one["size"] <= had["left"], F.struct(
+                    (had["left"] - one["size"]).alias("left"), F.array_append(had["more"], one).alias("more")))
+                .otherwise(had), lambda had: had["more"]).alias("_more")))
     chosen = sources.alias("s")
-    for table in (cut.select("_source", "_cut"), last.select("_source", "_last._order")):
+    for table in (cut.select("_source", "_cut"), last):
         table = table.toDF("_again", table.columns[1])
         chosen = chosen.join(table, F.col("_source").eqNullSafe(F.col("_again")), "left").drop("_again")
-    chosen = written(chosen.select("_source", "source_size", "target", "_passes", "_cut", "_order"), "chosen")
-    more = F.coalesce(F.col("_mine") <= F.col("_cut"), F.lit(False)) | F.coalesce(
-        F.col("_mine") == F.col("_order"), F.lit(False))
+    chosen = written(chosen.select("_source", "source_size", "target", "_passes", "_rest", "_cut", "_more"), "chosen")
+    more = F.coalesce(short & (F.col("_mine") <= F.col("_cut")), F.lit(False)) | F.coalesce(
+        F.array_contains("_more", F.col("_mine")), F.lit(False))
     return (docs.withColumn("size", word_count(F.col(text_col)))
             .withColumn("_mine", F.struct(key.alias("key"), F.col(id_col).alias("id"), F.col("size").alias("size")))
             .join(chosen, F.col(source_col).eqNullSafe(F.col("_source")))
