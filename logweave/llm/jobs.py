@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import language_id, mixing, ngram_join, packing, sharding
-from logweave.llm.tables import documents, written
+from logweave.llm import language_id, mixing, near_vectors, ngram_join, packing, sharding, top_products
+from logweave.llm.tables import documents, embeddings, written
 
 SEQUENCE_TOKENS = 1024
 SHARDS = 40
@@ -56,3 +56,13 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     return sharding.shuffled_shards(docs, ["doc_id", "text_crc32"], SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_vector_links(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings at a cosine of 0.95 or more: links and components."""
+    return near_vectors.linked_vectors(embeddings(spark, root))
+
+
+def nearest_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 best inner products of every 50th embedding with all others."""
+    return top_products.top_products(embeddings(spark, root), F.col("vec_id") % 50 == 0)
