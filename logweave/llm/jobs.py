@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import language_id, mixing, near_vectors, ngram_join, packing, sharding, top_products
-from logweave.llm.tables import documents, embeddings, written
+from logweave.llm import language_id, mixing, near_vectors, ngram_join, packing, sharding, top_products, warc
+from logweave.llm.tables import documents, embeddings, pages, written
+from logweave.session import work_path
 
 SEQUENCE_TOKENS = 1024
 SHARDS = 40
@@ -66,3 +67,13 @@ def near_vector_links(spark: SparkSession, root: str) -> DataFrame:
 def nearest_products(spark: SparkSession, root: str) -> DataFrame:
     """The 5 best inner products of every 50th embedding with all others."""
     return top_products.top_products(embeddings(spark, root), F.col("vec_id") % 50 == 0)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """All pages written to web archives and read back: what each record holds or repeats."""
+    path = work_path(spark, "warc")
+    warc.write_warc(pages(spark, root), path)
+    page = lambda name: F.split(name, ":")[2].cast("long")
+    return warc.read_warc(spark, path, payloads=False).select(
+        page(F.col("id")).alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+        page(F.col("refers")).alias("refers_to"), "complete")
