@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import language_id, mixing, near_vectors, ngram_join, packing, sharding, top_products, warc
+from logweave.llm import language_id, language_model, mixing, near_vectors, ngram_join, packing, sharding, top_products, warc
 from logweave.llm.tables import documents, embeddings, pages, written
 from logweave.session import work_path
 
@@ -77,3 +77,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     return warc.read_warc(spark, path, payloads=False).select(
         page(F.col("id")).alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
         page(F.col("refers")).alias("refers_to"), "complete")
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability under a language model of six folds in seven."""
+    return language_model.score_texts(documents(spark, root), held_out(7))
