@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import language_id, language_model, mixing, near_vectors, ngram_join, packing, sharding, top_products, warc
+from logweave.llm import (
+    language_id, language_model, licenses, mixing, near_vectors, ngram_join, packing, sharding, top_products, warc)
 from logweave.llm.tables import documents, embeddings, pages, written
 from logweave.session import work_path
 
@@ -82,3 +83,8 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every document's probability under a language model of six folds in seven."""
     return language_model.score_texts(documents(spark, root), held_out(7))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licences that documents state, with where they do."""
+    return licenses.find_licenses(documents(spark, root))
