@@ -8,10 +8,10 @@ pairs are filtered on their prefixes; members of the pairs left are verified on
 their whole shingle sets.
 
 The result is each document's component, so pairs inside a component need no
-check. Every document is first verified against the smallest holder of each of
-its prefix shingles, which joins even very large groups of copies through a
-star; then only prefix shingles that still span several components are
-expanded, and only across components.
+check. Every document is first verified against a few smallest holders of its
+prefix shingles, which joins even very large groups of copies through a star;
+then only prefix shingles that still span several components are expanded, and
+only across components.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.components import components
@@ -31,6 +31,8 @@ from logweave.llm.words import mix, shingles, text_slices, words
 FREQUENT = 1 << 18
 #: Shingles counted at once in a task; those met once among them are not reported as frequent.
 COUNTED = 1 << 21
+#: Documents that each document is first compared with: those it shares the most prefix shingles with.
+STARS = 3
 
 
 def _least_overlap(n: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -181,8 +183,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         """Of distinct candidate pairs those whose whole sets are similar."""
-        sides = [prefixes.select([F.col(c).alias(c if c == s else f"{c}_{s}") if c != "id" else F.col(c).alias(s)
-                                  for c in prefixes.columns]) for s in ("a", "b")]
+        pairs = written(pairs, f"{name}-pairs")
+        wanted = written(rows_with_ids(prefixes, "id", pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()),
+                         f"{name}-prefixes")
+        sides = [wanted.select([F.col(c).alias(f"{c}_{s}") if c != "id" else F.col(c).alias(s)
+                                for c in wanted.columns]) for s in ("a", "b")]
         left = written(pairs.join(sides[0], "a").join(sides[1], "b")
                        .mapInArrow(_prefixes_allow(percent), "a long, b long").distinct(), f"{name}-candidates")
         ids = left.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -191,21 +196,26 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return written(left.join(whole.toDF("a", "set_a"), "a").join(whole.toDF("b", "set_b"), "b")
                        .mapInArrow(_similar(percent), "a long, b long").distinct(), name)
 
-    holders = written(members.filter("id = leader").select("id").join(prefixes, "id")
-                      .select(F.explode("prefix").alias("shingle"), F.col("id").alias("leader")), "holders")
-    shared = written(holders.groupBy("shingle").agg(F.min("leader").alias("least"), F.max("leader").alias("most"))
-                     .filter("least < most").drop("most"), "shared")
-    near = holders.join(shared, "shingle").filter("leader != least").select("leader", "least")
+    def postings(leaders: DataFrame) -> DataFrame:
+        return rows_with_ids(prefixes.select("id", "prefix"), "id", leaders).select(
+            F.explode("prefix").alias("shingle"), F.col("id").alias("leader"))
+
+    holders = postings(members.filter("id = leader").select("id"))
+    least = (holders.groupBy("shingle").agg(F.min("leader").alias("least"), F.max("leader").alias("most"))
+             .filter("least < most").drop("most"))
+    shared = written(holders.join(least, "shingle"), "shared")
+    best = Window.partitionBy("leader").orderBy(F.desc("count"), "least")
+    near = (shared.filter("leader != least").groupBy("leader", "least").count()
+            .withColumn("_place", F.row_number().over(best)).filter(F.col("_place") <= STARS).select("leader", "least"))
     stars = verified(near.union(members.filter("id != leader").select("id", "leader")).distinct().toDF("a", "b"), "stars")
     found = components(stars)
 
     # What is left: prefix shingles whose holders lie in several components.
     placed = members.join(found, "id", "left").select(
         "id", "leader", "n", F.coalesce("component_id", "id").alias("part"))
-    held = (holders.join(shared.select("shingle"), "shingle", "left_semi")
-            .union(holders.join(placed.filter("part != leader and id != leader").select("leader").distinct(),
-                                "leader", "left_semi").select("shingle", "leader")).distinct()
-            .join(placed, "leader"))
+    placed = written(placed, "placed")
+    parted = placed.groupBy("leader").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
+    held = (shared.select("shingle", "leader").union(postings(parted.select("leader"))).distinct().join(placed, "leader"))
     spans = held.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
     held = written(held.join(spans.select("shingle", "low"), "shingle"), "held")
     x, y = held.filter("part != low").alias("x"), held.alias("y")
