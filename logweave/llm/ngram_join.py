@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.components import components
@@ -33,6 +33,8 @@ FREQUENT = 1 << 18
 COUNTED = 1 << 21
 #: Documents that each document is first compared with: those it shares the most prefix shingles with.
 STARS = 3
+#: Bits that sum up a document's whole shingle set.
+MARKS = 1024
 
 
 def _least_overlap(n: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -64,19 +66,20 @@ def _prefixes(id_col: str, text_col: str, frequent: np.ndarray, percent: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, place = frequent
         for part in text_slices(batches, text_col):
-            sizes, keys, prefixes, rare = [], [], [], []
+            sizes, keys, prefixes, marks = [], [], [], []
             for s in shingles(words(part.column(text_col))):
                 at = np.searchsorted(common, s)
                 known = common[np.minimum(at, len(common) - 1)] == s if len(common) else np.zeros(len(s), bool)
                 length = len(s) - _least_overlap(len(s), percent) + 1 if len(s) else 0
                 first = s[~known][:length]
-                rare.append(len(first))
                 if len(first) < length:
                     last = np.flatnonzero(known)
                     last = last[np.argsort(place[at[last]])][:length - len(first)]
                     first = np.concatenate((first, s[last]))
                 sizes.append(len(s))
                 prefixes.append(first.view(np.int64))
+                odd = np.bincount((s % np.uint64(MARKS)).astype(np.int64), minlength=MARKS) & 1
+                marks.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
                 keys.append([int(x) for x in (
                     mix(s).sum(), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(),
                     mix(mix(first) + np.arange(len(first), dtype=np.uint64)).sum())])
@@ -85,37 +88,21 @@ def _prefixes(id_col: str, text_col: str, frequent: np.ndarray, percent: int):
             yield pa.RecordBatch.from_arrays(
                 [part.column(id_col).cast(pa.int64()), pa.array(np.array(sizes, np.int64)),
                  *(pa.array(np.ascontiguousarray(keys[:, k])) for k in range(3)),
-                 pa.array(np.array(rare, np.int32)),
+                 pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(marks)), MARKS // 64).cast(pa.list_(pa.int64())),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes)))],
-                ["id", "n", "set_a", "set_b", "prefix_key", "rare", "prefix"])
+                ["id", "n", "set_a", "set_b", "prefix_key", "marks", "prefix"])
     return describe
 
 
-def _prefixes_allow(percent: int):
-    """Keeps pairs whose prefixes don't already differ in more shingles than similar sets may.
+def _may_be_similar(x: str, y: str, percent: int) -> Column:
+    """Whether two sets' marks differ in no more places than similar sets of their sizes may.
 
-    Of the rare shingles up to the smaller of both prefixes' last ones, each
-    document's prefix holds all it has, so those in one prefix only differ for certain.
+    Each shingle flips one of ``MARKS`` bits, so the bits that differ are never
+    more than the shingles that only one of both sets has.
     """
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in ("n_a", "n_b", "rare_a", "rare_b")}
-            lists = [(x := batch.column(c), x.values.to_numpy().view(np.uint64), x.offsets.to_numpy())
-                     for c in ("prefix_a", "prefix_b")]
-            ok = np.zeros(batch.num_rows, bool)
-            for i in range(batch.num_rows):
-                seen, limit = [], np.uint64(2**64 - 1)
-                for (_, values, at), rare in zip(lists, (rows["rare_a"][i], rows["rare_b"][i])):
-                    seen.append(values[at[i]:at[i] + rare])
-                    if rare == at[i + 1] - at[i]:
-                        limit = min(limit, seen[-1][-1])
-                x, y = (s[:np.searchsorted(s, limit, "right")] for s in seen)
-                both = np.sort(np.concatenate((x, y)))
-                apart = len(both) - 2 * int((both[1:] == both[:-1]).sum())
-                total = int(rows["n_a"][i] + rows["n_b"][i])
-                ok[i] = apart <= total - 2 * -(-percent * total // (100 + percent))
-            yield batch.select(["a", "b"]).filter(pa.array(ok))
-    return keep
+    total = F.col(f"{x}.n") + F.col(f"{y}.n")
+    apart = sum(F.bit_count(F.col(f"{x}.marks")[k].bitwiseXOR(F.col(f"{y}.marks")[k])) for k in range(MARKS // 64))
+    return apart <= total - 2 * F.ceil(percent * total / (100 + percent))
 
 
 def _sets(id_col: str, text_col: str):
@@ -167,7 +154,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     frequent = np.stack([common[order], (len(common) - order).astype(np.uint64)])
     described = written(docs.mapInArrow(
         _prefixes("id", "text", frequent, percent),
-        "id long, n long, set_a long, set_b long, prefix_key long, rare int, prefix array<long>"), "prefixes")
+        "id long, n long, set_a long, set_b long, prefix_key long, marks array<long>, prefix array<long>"), "prefixes")
 
     # Equal sets need no comparison: the smallest id stands for them.
     filled = described.filter("n > 0")
@@ -179,17 +166,20 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
               .select("id", "n", "prefix_key").distinct())
     leaders = groups.groupBy("n", "prefix_key").agg(F.min("id").alias("leader"))
     members = written(groups.join(leaders, ["n", "prefix_key"]).select("id", "leader", "n"), "members")
-    prefixes = filled.select("id", "n", "rare", "prefix")
+    marked = filled.select("id", "n", "marks")
 
-    def verified(pairs: DataFrame, name: str) -> DataFrame:
-        """Of distinct candidate pairs those whose whole sets are similar."""
+    def plausible(pairs: DataFrame, name: str) -> DataFrame:
+        """Of distinct pairs a, b those whose marks allow them to be similar."""
         pairs = written(pairs, f"{name}-pairs")
-        wanted = written(rows_with_ids(prefixes, "id", pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()),
-                         f"{name}-prefixes")
-        sides = [wanted.select([F.col(c).alias(f"{c}_{s}") if c != "id" else F.col(c).alias(s)
-                                for c in wanted.columns]) for s in ("a", "b")]
-        left = written(pairs.join(sides[0], "a").join(sides[1], "b")
-                       .mapInArrow(_prefixes_allow(percent), "a long, b long").distinct(), f"{name}-candidates")
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        sides = written(rows_with_ids(marked, "id", ids), f"{name}-marks")
+        return (pairs.join(sides.alias("x"), F.col("a") == F.col("x.id"))
+                .join(sides.alias("y"), (F.col("b") == F.col("y.id")) & _may_be_similar("x", "y", percent))
+                .select("a", "b").distinct())
+
+    def verified(pairs: DataFrame, name: str) -> DataFrame:
+        """Of distinct pairs a, b those whose whole sets are similar."""
+        left = written(pairs, f"{name}-candidates")
         ids = left.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         whole = written(rows_with_ids(docs, "id", ids).mapInArrow(
             _sets("id", "text"), "id long, shingles array<long>"), f"{name}-sets")
@@ -197,7 +187,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                        .mapInArrow(_similar(percent), "a long, b long").distinct(), name)
 
     def postings(leaders: DataFrame) -> DataFrame:
-        return rows_with_ids(prefixes.select("id", "prefix"), "id", leaders).select(
+        return rows_with_ids(filled.select("id", "prefix"), "id", leaders).select(
             F.explode("prefix").alias("shingle"), F.col("id").alias("leader"))
 
     holders = postings(members.filter("id = leader").select("id"))
@@ -207,7 +197,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     best = Window.partitionBy("leader").orderBy(F.desc("count"), "least")
     near = (shared.filter("leader != least").groupBy("leader", "least").count()
             .withColumn("_place", F.row_number().over(best)).filter(F.col("_place") <= STARS).select("leader", "least"))
-    stars = verified(near.union(members.filter("id != leader").select("id", "leader")).distinct().toDF("a", "b"), "stars")
+    near = near.union(members.filter("id != leader").select("id", "leader")).distinct().toDF("a", "b")
+    stars = verified(plausible(near, "near"), "stars")
     found = components(stars)
 
     # What is left: prefix shingles whose holders lie in several components.
@@ -215,12 +206,13 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "id", "leader", "n", F.coalesce("component_id", "id").alias("part"))
     placed = written(placed, "placed")
     parted = placed.groupBy("leader").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-    held = (shared.select("shingle", "leader").union(postings(parted.select("leader"))).distinct().join(placed, "leader"))
+    held = (shared.select("shingle", "leader").union(postings(parted.select("leader"))).distinct()
+            .join(placed.join(marked.drop("n").distinct(), "id"), "leader"))
     spans = held.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
     held = written(held.join(spans.select("shingle", "low"), "shingle"), "held")
     x, y = held.filter("part != low").alias("x"), held.alias("y")
     across = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") != F.col("y.part"))
-                     & (100 * F.col("x.n") >= percent * F.col("y.n")) & (100 * F.col("y.n") >= percent * F.col("x.n")))
+                     & _may_be_similar("x", "y", percent))
               .select(F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct())
     rest = verified(across, "across")
     linked = components(stars.union(rest).union(copies))
