@@ -66,12 +66,13 @@ def _prefixes(id_col: str, text_col: str, frequent: np.ndarray, percent: int):
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, place = frequent
         for part in text_slices(batches, text_col):
-            sizes, keys, prefixes, marks = [], [], [], []
+            sizes, keys, prefixes, marks, rare = [], [], [], [], []
             for s in shingles(words(part.column(text_col))):
                 at = np.searchsorted(common, s)
                 known = common[np.minimum(at, len(common) - 1)] == s if len(common) else np.zeros(len(s), bool)
                 length = len(s) - _least_overlap(len(s), percent) + 1 if len(s) else 0
                 first = s[~known][:length]
+                rare.append(len(first))
                 if len(first) < length:
                     last = np.flatnonzero(known)
                     last = last[np.argsort(place[at[last]])][:length - len(first)]
@@ -89,8 +90,9 @@ def _prefixes(id_col: str, text_col: str, frequent: np.ndarray, percent: int):
                 [part.column(id_col).cast(pa.int64()), pa.array(np.array(sizes, np.int64)),
                  *(pa.array(np.ascontiguousarray(keys[:, k])) for k in range(3)),
                  pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(marks)), MARKS // 64).cast(pa.list_(pa.int64())),
+                 pa.array(np.array(rare, np.int32)),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes)))],
-                ["id", "n", "set_a", "set_b", "prefix_key", "marks", "prefix"])
+                ["id", "n", "set_a", "set_b", "prefix_key", "marks", "rare", "prefix"])
     return describe
 
 
@@ -105,6 +107,33 @@ def _may_be_similar(x: str, y: str, percent: int) -> Column:
     return apart <= total - 2 * F.ceil(percent * total / (100 + percent))
 
 
+def _prefixes_allow(percent: int):
+    """Keeps pairs whose prefixes don't already differ in more shingles than similar sets may.
+
+    Of the rare shingles up to the smaller of both prefixes' last ones, each
+    document's prefix holds all it has, so those in one prefix only differ for certain.
+    """
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in ("n_a", "n_b", "rare_a", "rare_b")}
+            lists = [(x := batch.column(c), x.values.to_numpy().view(np.uint64), x.offsets.to_numpy())
+                     for c in ("prefix_a", "prefix_b")]
+            ok = np.zeros(batch.num_rows, bool)
+            for i in range(batch.num_rows):
+                seen, limit = [], np.uint64(2**64 - 1)
+                for (_, values, at), rare in zip(lists, (rows["rare_a"][i], rows["rare_b"][i])):
+                    seen.append(values[at[i]:at[i] + rare])
+                    if rare == at[i + 1] - at[i]:
+                        limit = min(limit, seen[-1][-1])
+                x, y = (s[:np.searchsorted(s, limit, "right")] for s in seen)
+                both = np.sort(np.concatenate((x, y)))
+                apart = len(both) - 2 * int((both[1:] == both[:-1]).sum())
+                total = int(rows["n_a"][i] + rows["n_b"][i])
+                ok[i] = apart <= total - 2 * -(-percent * total // (100 + percent))
+            yield batch.select(["a", "b"]).filter(pa.array(ok))
+    return keep
+
+
 def _sets(id_col: str, text_col: str):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, text_col):
@@ -154,7 +183,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     frequent = np.stack([common[order], (len(common) - order).astype(np.uint64)])
     described = written(docs.mapInArrow(
         _prefixes("id", "text", frequent, percent),
-        "id long, n long, set_a long, set_b long, prefix_key long, marks array<long>, prefix array<long>"), "prefixes")
+        "id long, n long, set_a long, set_b long, prefix_key long, marks array<long>, rare int, prefix array<long>"), "prefixes")
 
     # Equal sets need no comparison: the smallest id stands for them.
     filled = described.filter("n > 0")
@@ -179,9 +208,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         """Of distinct pairs a, b those whose whole sets are similar."""
-        left = written(pairs, f"{name}-candidates")
-        ids = left.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        whole = written(rows_with_ids(docs, "id", ids).mapInArrow(
+        def ids(pairs: DataFrame) -> DataFrame:
+            return pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+
+        pairs = written(pairs, f"{name}-plausible")
+        starts = written(rows_with_ids(filled.select("id", "n", "rare", "prefix"), "id", ids(pairs)), f"{name}-prefixes")
+        left = written(pairs.join(starts.toDF("a", "n_a", "rare_a", "prefix_a"), "a")
+                       .join(starts.toDF("b", "n_b", "rare_b", "prefix_b"), "b")
+                       .mapInArrow(_prefixes_allow(percent), "a long, b long").distinct(), f"{name}-candidates")
+        whole = written(rows_with_ids(docs, "id", ids(left)).mapInArrow(
             _sets("id", "text"), "id long, shingles array<long>"), f"{name}-sets")
         return written(left.join(whole.toDF("a", "set_a"), "a").join(whole.toDF("b", "set_b"), "b")
                        .mapInArrow(_similar(percent), "a long, b long").distinct(), name)
@@ -207,9 +242,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     placed = written(placed, "placed")
     parted = placed.groupBy("leader").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
     held = (shared.select("shingle", "leader").union(postings(parted.select("leader"))).distinct()
-            .join(placed.join(marked.drop("n").distinct(), "id"), "leader"))
+            .join(placed, "leader"))
     spans = held.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-    held = written(held.join(spans.select("shingle", "low"), "shingle"), "held")
+    held = written(held.join(spans.select("shingle", "low"), "shingle").drop("leader", "n"), "held")
+    held = written(held.join(rows_with_ids(marked, "id", held.select("id").distinct()).distinct(), "id"), "held-marks")
     x, y = held.filter("part != low").alias("x"), held.alias("y")
     across = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") != F.col("y.part"))
                      & _may_be_similar("x", "y", percent))
