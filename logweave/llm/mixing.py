@@ -28,7 +28,7 @@ def word_count(text: Column) -> Column:
 
 def letter_share(text: Column) -> Column:
     """A plain quality weight: the share of letters and white space, 0.1 at least."""
-    share = F.length(F.regexp_replace(text, r"[^\p{L}\s]+", "")) / F.length(text)
+    share = F.try_divide(F.length(F.regexp_replace(text, r"[^\p{L}\s]+", "")), F.length(text))
     return F.greatest(F.coalesce(share, F.lit(0.0)), F.lit(0.1))
 
 
@@ -100,7 +100,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .select("source", order.alias("_order"), "size", "_rest", (F.col("_start") + F.col("_upto")).alias("_end")),
         "ranked")
     # The first document that is too long ends the sample; shorter ones after it fill what is left.
-    short = F.col("size") <= F.col("_rest")
+    short = (F.col("_rest") > 0) & (F.col("size") <= F.col("_rest"))
     fits = short & (F.col("_end") <= F.col("_rest"))
     cut = written(ranked.groupBy("source").agg(
         F.max(F.when(fits, F.col("_order"))).alias("_cut"),
