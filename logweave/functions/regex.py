@@ -5,7 +5,8 @@ places that matter here: named groups are ``(?<name>...)`` and may only hold
 letters and digits, ``\\w``, ``\\d`` and ``\\s`` are ASCII-only unless
 ``UNICODE_CHARACTER_CLASS`` is set (and even then ``\\s`` lacks U+001C to
 U+001F, which Python counts as white space), and ``.`` also stops at ``\\r``
-and U+2028 unless ``UNIX_LINES`` is set. ``to_java_regex`` rewrites a pattern
+and U+2028 unless ``UNIX_LINES`` is set. Java also nests and intersects classes
+and refuses braces that are no repeat count. ``to_java_regex`` rewrites a pattern
 so that it means on the JVM what it means in Python.
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 
 _NAMED_GROUP = re.compile(r"\(\?P<([A-Za-z_][A-Za-z0-9_]*)>")
+_REPEAT = re.compile(r"\{(\d+(?=[,}])|(?=,))(,?\d*)\}")
 _NAMED_REF = re.compile(r"\(\?P=([A-Za-z_][A-Za-z0-9_]*)\)")
 
 # Inline flags that make Java's classes and dot behave like Python's on text.
@@ -29,8 +31,12 @@ def python_regex_error(pattern: str) -> str | None:
     return None
 
 
-def _widen_whitespace(pattern: str) -> str:
-    """Make ``\\s`` and ``\\S`` cover Python's white space (Java's lacks U+001C to U+001F)."""
+def _java_syntax(pattern: str) -> str:
+    """Give characters the meaning they have in Python.
+
+    ``\\s`` and ``\\S`` cover Python's white space. In a class, ``[`` and ``&&`` are
+    plain characters; outside one, so is a brace that is no repeat count.
+    """
     out, i, in_class = [], 0, False
     while i < len(pattern):
         ch = pattern[i]
@@ -57,6 +63,14 @@ def _widen_whitespace(pattern: str) -> str:
             continue
         if ch == "]" and in_class:
             in_class = False
+        elif in_class and ch in "[&":
+            ch = "\\" + ch
+        elif not in_class and ch == "{":
+            if count := _REPEAT.match(pattern, i):
+                out.append("{" + (count[1] or "0") + count[2] + "}")
+                i = count.end()
+                continue
+            ch = "\\{"
         out.append(ch)
         i += 1
     return "".join(out)
@@ -76,4 +90,4 @@ def to_java_regex(pattern: str) -> str:
 
     out = _NAMED_GROUP.sub(group, pattern)
     out = _NAMED_REF.sub(ref, out)
-    return JAVA_PY_FLAGS + _widen_whitespace(out)
+    return JAVA_PY_FLAGS + _java_syntax(out)

@@ -4,15 +4,15 @@
 aggregations (no per-event Python):
 
 - ``template_burst``: an hour in which a template's active count is far above
-  its own hourly norm (mean plus ``z`` standard deviations over the hours it
-  occurs, and at least ``min_count`` events);
+  its norm in all other hours of the data, silent ones included (mean plus
+  ``z`` standard deviations, one event at least, and ``min_count`` events);
 - ``new_template``: a template whose first active event falls in the last
   ``recent_hours`` of the data's time range, i.e. a new kind of message;
 - ``syslog_burst``: an hour in which a host's syslog volume is far above
-  that host's hourly norm.
+  that host's norm in all other hours.
 
 ``prioritize_issues`` ranks templates of active events by the worst level
-they carry and their historical impact (events, files, recency).
+they carry, and those of one level by impact (events, files, recency).
 """
 
 from __future__ import annotations
@@ -30,17 +30,20 @@ LEVEL_WEIGHTS = {"FATAL": 5, "SEVERE": 4, "ERROR": 3, "WARNING": 2, "INFO": 1}
 
 
 def _bursts(hourly: DataFrame, subject: str, kind: str, z: float, min_count: int) -> DataFrame:
-    stats = hourly.groupBy(subject).agg(F.mean("count").alias("_mean"),
-                                        F.stddev_pop("count").alias("_std"),
-                                        F.count(F.lit(1)).alias("_hours"))
-    joined = hourly.join(stats, subject)
-    limit = F.col("_mean") + F.lit(z) * F.col("_std")
-    score = (F.col("count") - F.col("_mean")) / F.greatest(F.col("_std"), F.lit(1e-9))
-    return (joined.where((F.col("_hours") >= 3) & (F.col("count") >= min_count) & (F.col("count") > limit))
+    hour = F.unix_seconds("window_start") / 3600
+    span = hourly.select(F.max(hour) - F.min(hour) + 1).scalar()
+    stats = hourly.groupBy(subject).agg(F.sum("count").alias("_sum"),
+                                        F.sum(F.col("count") * F.col("count")).alias("_squares"))
+    others = F.greatest(span - 1, F.lit(1))
+    mean = (F.col("_sum") - F.col("count")) / others
+    variance = (F.col("_squares") - F.col("count") * F.col("count")) / others - F.col("_mean") * F.col("_mean")
+    score = (F.col("count") - F.col("_mean")) / F.greatest(F.sqrt(F.greatest(variance, F.lit(0.0))), F.lit(1.0))
+    return (hourly.join(stats, subject).withColumn("_mean", mean).withColumn("_score", score)
+            .where((F.col("count") >= min_count) & (F.col("_score") > z))
             .select(F.lit(kind).alias("kind"), F.col(subject).cast("string").alias("subject"),
                     "window_start", F.col("count").cast("long").alias("count"),
-                    F.col("_mean").alias("baseline"), score.alias("score"),
-                    F.format_string("%d events against an hourly mean of %.2f", F.col("count"),
+                    F.col("_mean").alias("baseline"), F.col("_score").alias("score"),
+                    F.format_string("%d events against %.2f in other hours", F.col("count"),
                                     F.col("_mean")).alias("detail")))
 
 
@@ -87,7 +90,9 @@ def prioritize_issues(events: DataFrame, templates: DataFrame) -> DataFrame:
     age_days = (F.unix_micros(latest) - F.unix_micros("last_seen")) / F.lit(86_400_000_000.0)
     recency = F.lit(1.0) / (F.lit(1.0) + F.coalesce(age_days, F.lit(30.0)) / F.lit(7.0))
     score = (F.col("_worst.w") * F.log1p("events") * (F.lit(1.0) + F.log1p("files")) * (F.lit(0.5) + recency))
-    scored = per.withColumn("score", score).withColumn("_band", F.floor(-F.col("score") * 1000).cast("long"))
+    # No score reaches a million, so bands never mix levels.
+    scored = per.withColumn("score", score).withColumn(
+        "_band", F.floor(-1000 * (F.col("_worst.w") * 1_000_000 + F.col("score"))).cast("long"))
     # Ranked through score bands, so no single task sorts every template.
     ranked = number_in_order(scored, "_band", [F.col("score").desc(), F.col("template_id")], "rank")
     return with_template_text(ranked, templates).select(

@@ -38,6 +38,20 @@ def test_bursts_and_new_templates_are_flagged(spark):
     assert [r.subject for r in found if r.kind == "new_template"] == ["2"]
 
 
+@pytest.mark.parametrize("active_hours", [1, 3, 10])
+def test_a_burst_is_found_however_few_hours_are_active(spark, active_hours):
+    # Made-up counts: one event in every other active hour, then 500 in one.
+    start = datetime(2026, 5, 1)
+    hours = [h for h in range(active_hours - 1)] + [40] * 500
+    rows = [("/f.log", n, n, start + timedelta(hours=h), "t", "1", "INFO", "a.B", None, "m", None, 1, [], False)
+            for n, h in enumerate(hours)]
+    rows += [("/f.log", 900 + h, 1, start + timedelta(hours=h), "t", "1", "INFO", "a.B", None, "m", None, 2, [], False)
+             for h in range(48)]
+    syslog = spark.createDataFrame([], "source_file string, timestamp timestamp")
+    found = detect_anomalies(spark.createDataFrame(rows, EVENTS), syslog).filter("kind = 'template_burst'").collect()
+    assert [(r.subject, r.window_start, r["count"]) for r in found] == [("1", start + timedelta(hours=40), 500)]
+
+
 def test_severe_issues_rank_first(spark):
     events = made_up_events(spark)
     templates = spark.createDataFrame([(1, "m", datetime(2026, 1, 1)), (2, "boom", datetime(2026, 1, 1))],

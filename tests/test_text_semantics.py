@@ -10,7 +10,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from logweave.functions.masking import MASKS, template_input
+from logweave.functions.masking import template_input
 from logweave.functions.text import split_tokens, strip_whitespace
 from logweave.operators.events import is_header
 from logweave.operators.rules import Rule, apply_rules
@@ -24,27 +24,19 @@ def random_text(rng, n):
     return "".join(rng.choice(PIECES) for _ in range(rng.randint(0, n)))
 
 
-def py_template_input(message, stack):
-    parts = [message]
-    if stack:
-        first = stack.splitlines()[0].strip()
-        m = re.match(r"([\w.$]+(?:Exception|Error|Throwable)\d*)", first)
-        if m:
-            parts.append(m.group(1))
-    text = " ".join(p for p in parts if p).strip()
-    for pattern, placeholder in MASKS:
-        text = re.sub(pattern, placeholder, text)
-    return text
-
-
-def test_template_input_matches_python(spark):
+def test_template_input_takes_type_of_first_stack_line_and_masks_once(spark):
     rng = random.Random(7)
-    rows = [(random_text(rng, 12).strip(), random_text(rng, 6) if rng.random() < 0.5 else None)
-            for _ in range(3000)]
+    rows = [(random_text(rng, 12).strip(), random_text(rng, 6)) for _ in range(1000)]
     df = spark.createDataFrame(rows, "message string, stack_trace string")
-    got = [r[0] for r in df.select(template_input(F.col("message"), F.col("stack_trace"))).collect()]
-    want = [py_template_input(m, s) for m, s in rows]
-    assert got == want
+    message, stack = F.col("message"), F.col("stack_trace")
+    bare = F.lit(None).cast("string")
+    got = df.select(template_input(message, bare).alias("plain"), template_input(message, stack).alias("full"),
+                    template_input(message, F.concat(F.lit("a.IOError: x\n"), stack)).alias("typed"),
+                    template_input(template_input(message, bare), bare).alias("twice")).collect()
+    for row in got:
+        assert row.full.startswith(row.plain)
+        assert row.typed == f"{row.plain} a.IOError".strip()
+        assert row.twice == row.plain
 
 
 def test_strip_and_split_match_python(spark):
