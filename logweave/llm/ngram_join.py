@@ -35,6 +35,8 @@ COUNTED = 1 << 21
 STARS = 3
 #: Bits that sum up a document's whole shingle set.
 MARKS = 1024
+#: Pairs of shingle lists that a task compares at once.
+PAIRS = 256
 
 
 def _least_overlap(n: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -215,11 +217,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         starts = written(rows_with_ids(filled.select("id", "n", "rare", "prefix"), "id", ids(pairs)), f"{name}-prefixes")
         left = written(pairs.join(starts.toDF("a", "n_a", "rare_a", "prefix_a"), "a")
                        .join(starts.toDF("b", "n_b", "rare_b", "prefix_b"), "b")
-                       .mapInArrow(_prefixes_allow(percent), "a long, b long").distinct(), f"{name}-candidates")
+                       .mapInArrow(_prefixes_allow(percent), "a long, b long").distinct(), f"{name}-candidates", PAIRS)
         whole = written(rows_with_ids(docs, "id", ids(left)).mapInArrow(
             _sets("id", "text"), "id long, shingles array<long>"), f"{name}-sets")
         return written(left.join(whole.toDF("a", "set_a"), "a").join(whole.toDF("b", "set_b"), "b")
-                       .mapInArrow(_similar(percent), "a long, b long").distinct(), name)
+                       .mapInArrow(_similar(percent), "a long, b long").distinct(), name, PAIRS)
 
     def postings(leaders: DataFrame) -> DataFrame:
         return rows_with_ids(filled.select("id", "prefix"), "id", leaders).select(

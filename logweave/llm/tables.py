@@ -15,11 +15,21 @@ from logweave.session import work_path
 BROADCAST_IDS = 1 << 20
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet below the checkpoint folder, and read back."""
+def written(df: DataFrame, name: str, batch_rows: int | None = None) -> DataFrame:
+    """``df`` written once as Parquet below the checkpoint folder, and read back.
+
+    ``batch_rows`` bounds the rows that Python functions in ``df`` get at once,
+    for rows that hold long arrays.
+    """
     spark = df.sparkSession
     path = work_path(spark, name)
-    df.write.parquet(path)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, batch_rows or before)
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
