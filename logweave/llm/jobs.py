@@ -52,12 +52,12 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """All documents in 40 uniformly shuffled shards whose row counts differ by one at most."""
+    docs = documents(spark, root)
+    sharded = sharding.shuffled_shards(docs.withColumn("_row", F.xxhash64(*docs.columns)), ["doc_id", "_row"], SHARDS)
     text = F.coalesce("text", F.lit(""))
-    docs = documents(spark, root).select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return sharding.shuffled_shards(docs, ["doc_id", "text_crc32"], SHARDS).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    return sharded.select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def near_vector_links(spark: SparkSession, root: str) -> DataFrame:

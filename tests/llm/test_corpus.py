@@ -4,14 +4,15 @@ import hashlib
 import math
 import random
 import re
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logweave.llm import (language_id, language_model, licenses, mixing, near_vectors, ngram_join, packing, sharding,
-                          top_products, warc)
+from logweave.llm import (jobs, language_id, language_model, licenses, mixing, near_vectors, ngram_join, packing,
+                          sharding, top_products, warc)
 
 DOCS = "doc_id long, text string, lang string, source string, id string"
 
@@ -198,6 +199,15 @@ def test_shards_are_equal_gapless_and_whole(spark):
     assert Counter(r.id for r in got) == Counter([*range(1003), *range(5)])
 
 
+def test_whole_documents_are_sharded(spark, docs, texts, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.document_shards(spark, str(tmp_path))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("crc32(") < plan.index("Window ["), "checksums are of texts that went through the shuffle"
+    assert {r.doc_id: r.text_crc32 for r in found.collect()} == {
+        i: zlib.crc32((t or "").encode()) for i, t in enumerate(texts)}
+
+
 def test_hypergeometric_draws_have_the_right_mean():
     rng = np.random.default_rng(0)
     drawn = [sharding.hypergeometric(rng, 30, 70, 20) for _ in range(4000)]
