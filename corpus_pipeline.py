@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import jobs, language_id, mixing, ngram_join, packing
+from logweave.llm import jobs, language_id, mixing, ngram_join
 from logweave.llm.tables import documents, written
 
 
@@ -31,9 +31,8 @@ def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each piece of each document stands in the training sequences."""
-    cut = packing.pieces(docs, jobs.byte_bpe(), jobs.SEQUENCE_TOKENS)
-    return packing.pack(written(cut, "pieces"), jobs.SEQUENCE_TOKENS)
+    """The training sequences: the token ids of each piece of each document, and where they stand."""
+    return jobs.token_sequences(docs)
 
 
 STAGES = [

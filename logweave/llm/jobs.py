@@ -38,12 +38,17 @@ def document_components(spark: SparkSession, root: str) -> DataFrame:
     return ngram_join.similar_documents(documents(spark, root))
 
 
-def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """All documents as token sequences of 1,024, with each piece's place."""
-    cut = packing.pieces(documents(spark, root), byte_bpe(), SEQUENCE_TOKENS)
+def token_sequences(docs: DataFrame) -> DataFrame:
+    """The token ids of all documents in pieces, each with its place in a sequence of 1,024."""
+    cut = packing.pieces(docs, byte_bpe(), SEQUENCE_TOKENS, ids=True)
     return packing.pack(written(cut, "pieces"), SEQUENCE_TOKENS)
 
 
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where each piece of each document stands in token sequences of 1,024, with a checksum of its ids there."""
+    return packing.measured(token_sequences(documents(spark, root)))
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a mix of the sources by weight takes."""
     mixed = mixing.mix_sources(documents(spark, root))

@@ -236,3 +236,18 @@ def pack(cut: DataFrame, room: int = 1024) -> DataFrame:
     return (ranked.join(F.broadcast(starts), ["length", "_bucket"]).join(F.broadcast(table), "length")
             .withColumn("_slot", F.get(F.filter("_slots", lambda s: (s.low <= rank) & (rank < s.high)), F.lit(0)))
             .select(*cut.columns, (F.col("_slot.shift") + rank).alias("sequence_id"), F.col("_slot.offset").alias("offset")))
+
+
+def measured(placed: DataFrame) -> DataFrame:
+    """``placed`` with ``length`` and ``ids_crc32`` taken from its ``ids``, which are left out."""
+    kept = [c for c in placed.columns if c != "ids"]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("ids")
+            values, at = ids.values.to_numpy(), ids.offsets.to_numpy()
+            found = {"length": np.diff(at).astype(np.int64),
+                     "ids_crc32": np.array([zlib.crc32(values[a:b]) for a, b in zip(at, at[1:])], np.int64)}
+            yield pa.RecordBatch.from_arrays([pa.array(found[c]) if c in found else batch.column(c) for c in kept], kept)
+
+    return placed.mapInArrow(measure, placed.select(*kept).schema)

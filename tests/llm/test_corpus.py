@@ -10,7 +10,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.models import WordLevel
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
+import corpus_pipeline
 from logweave.llm import (jobs, language_id, language_model, licenses, mixing, near_vectors, ngram_join, packing,
                           sharding, top_products, warc)
 
@@ -173,6 +177,21 @@ def test_pieces_fill_sequences_without_gaps(spark):
     assert packing.pack(cut.limit(0)).isEmpty()
 
 
+def test_sequences_hold_the_tokens_of_all_documents(spark, docs, texts, tmp_path, monkeypatch):
+    vocabulary = {w: k for k, w in enumerate(["?", *sorted({w for t in texts for w in split(t)})], 3)}
+    coder = Tokenizer(WordLevel(vocabulary, unk_token="?"))
+    coder.pre_tokenizer = WhitespaceSplit()
+    coder.save(f"{tmp_path}/byte_bpe_50k.json")
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    found, ids = corpus_pipeline.packed(spark, docs, "").collect(), defaultdict(list)
+    for r in sorted(found, key=lambda r: (r.doc_id, r.start)):
+        ids[r.doc_id] += r.ids
+    assert ids == {i: [*coder.encode(t or "").ids, 2] for i, t in enumerate(texts)}
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted((r.doc_id, r.piece, r.length, r.ids_crc32) for r in jobs.packed_sequences(spark, str(tmp_path)).collect()) == sorted(
+        (r.doc_id, r.piece, len(r.ids), zlib.crc32(np.array(r.ids, "<u4").tobytes())) for r in found)
+
+
 def test_a_mix_meets_its_targets(docs, texts):
     got = mixing.mix_sources(docs).collect()
     assert len(got) == len(texts) and all(0 <= r.copies <= 3 for r in got)
