@@ -26,8 +26,9 @@ UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 400
 #: Symbols of sample text over all languages; each gets an equal share, 50,000 at most.
 SAMPLE_SYMBOLS = 240_000
-#: Symbols: 0 ends a window, 1 is any run of non-letters, 2 a letter too rare for its own.
-ALPHABET = 64
+#: Symbols: 0 ends a window, 1 is any run of non-letters. Frequent letters have one of their own each; every other
+#: letter is spelled with ``SPELLING`` of the last ``DIGITS``, which is enough for all letters of Unicode.
+ALPHABET, DIGITS, SPELLING = 64, 21, 4
 #: Symbols parsed together. A phrase never crosses into the next window.
 WINDOW = 256
 
@@ -40,8 +41,17 @@ def _letters() -> np.ndarray:
 def _symbols(texts: list[str | None], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All texts' symbols with non-letter runs as one, and where each text begins."""
     parts = [table[np.frombuffer((t or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)] for t in texts]
-    flat = np.concatenate([np.zeros(0, np.uint8), *parts])
+    flat = np.concatenate([np.zeros(0, np.int32), *parts])
     at = np.cumsum([0, *map(len, parts)])
+    spelled = flat >= ALPHABET
+    if spelled.any():
+        sizes = np.where(spelled, SPELLING, 1)
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        letter, first = flat[spelled] - ALPHABET, ends[:-1][spelled]
+        flat, at = np.repeat(flat, sizes), ends[at]
+        for k in range(SPELLING):
+            flat[first + k] = ALPHABET - DIGITS + letter // DIGITS ** (SPELLING - 1 - k) % DIGITS
+    flat = flat.astype(np.uint8)
     keep = np.ones(len(flat), bool)
     keep[1:] = (flat[1:] != 1) | (flat[:-1] != 1)
     keep[at[:-1][at[:-1] < len(flat)]] = True
@@ -145,9 +155,9 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
         texts.setdefault(lang, []).append(text)
     letters = _letters()
     seen = Counter(c for many in texts.values() for t in many for c in t.lower() if letters[ord(c)])
-    symbols = np.where(letters, 2, 1).astype(np.uint8)
-    for k, (c, _) in enumerate(seen.most_common(ALPHABET - 3)):
-        symbols[ord(c)] = k + 3
+    symbols = np.where(letters, ALPHABET - 1 + np.cumsum(letters), 1).astype(np.int32)
+    for k, (c, _) in enumerate(seen.most_common(ALPHABET - DIGITS - 2)):
+        symbols[ord(c)] = k + 2
     languages = sorted(texts)
     share = min(50_000, SAMPLE_SYMBOLS // max(1, len(languages)))
     samples = [_symbols(texts[lang], symbols)[0] for lang in languages]

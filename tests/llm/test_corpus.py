@@ -81,6 +81,16 @@ def test_language_is_predicted_from_letters_alone(spark):
     assert {r.lang_pred for r in language_id.identify_languages(spark.createDataFrame(asked, DOCS), nothing).collect()} == {"und"}
 
 
+def test_languages_of_any_script_are_told_apart(spark):
+    rng = random.Random(3)
+    letters = {"many": [*map(chr, [*range(97, 123), *range(0x430, 0x450), *range(0x3b1, 0x3ca)])],
+               "one": [*map(chr, range(0x4e00, 0x4e28))], "two": [*map(chr, range(0x5200, 0x5228))]}
+    text = lambda lang, n: "".join(rng.choices(letters[lang], k=n))
+    rows = [(i, text(lang, 900 if lang == "many" else 60), lang, None, "") for i, lang in enumerate([*letters] * 20)]
+    model = language_id.learn_languages(spark.createDataFrame(rows, DOCS))
+    assert all(model.predict([text(lang, 30)])[0] == [lang] for lang in [*letters] * 10)
+
+
 def test_base_scores_equal_counting(docs, texts):
     held = F.col("doc_id") % 5 == 1
     got = {r.doc_id: r for r in language_model.score_texts(docs, held).collect()}
