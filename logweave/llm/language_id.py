@@ -3,7 +3,8 @@
 A suffix automaton of a language's sample text knows every string that occurs
 in the sample. A new text is cut greedily into the longest phrases that each
 automaton knows; the fewer phrases a language needs, the closer the text is to
-it. The automata are learned from a bounded sample of labelled texts and sent
+it. A phrase counts as much as it takes to name its place in the sample, so
+that samples of any length compare. The automata are learned from a bounded sample of labelled texts and sent
 to the tasks as dense transition tables, which follow many texts at once.
 """
 
@@ -24,8 +25,8 @@ from logweave.llm.words import text_slices
 UNDETERMINED = "und"
 #: Labelled documents per language that the sample is taken from.
 SAMPLE_DOCUMENTS = 400
-#: Symbols of sample text over all languages; each gets an equal share, 50,000 at most.
-SAMPLE_SYMBOLS = 240_000
+#: Symbols of sample text over all languages, and of one at most. What small samples leave goes to the others.
+SAMPLE_SYMBOLS, LANGUAGE_SYMBOLS = 240_000, 50_000
 #: Symbols: 0 ends a window, 1 is any run of non-letters. Frequent letters have one of their own each; every other
 #: letter is spelled with ``SPELLING`` of the last ``DIGITS``, which is enough for all letters of Unicode.
 ALPHABET, DIGITS, SPELLING = 64, 21, 4
@@ -106,6 +107,7 @@ class LanguageModel:
     languages: list[str]
     symbols: np.ndarray
     automata: list[np.ndarray]
+    costs: np.ndarray
 
     def phrases(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per text and language the number of phrases; per text its symbols, and whether it has a letter."""
@@ -130,6 +132,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         found, _, letters = self.phrases(texts)
+        found = found * self.costs
         best = found.argmin(axis=1)
         share = 1 / np.exp(np.maximum(found.min(axis=1, keepdims=True) - found, -50)).sum(axis=1)
         return ([self.languages[k] if ok else UNDETERMINED for k, ok in zip(best, letters)],
@@ -142,7 +145,8 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
 
     The sample is the same at every run: documents in the order of a hash of
     their id, ``SAMPLE_DOCUMENTS`` a language, until the language's share of
-    ``SAMPLE_SYMBOLS`` is filled. Null texts and null labels teach nothing.
+    ``SAMPLE_SYMBOLS`` is filled. Null texts and null labels teach nothing, and
+    a label whose texts have no letter is no language.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                            F.col(lang_col).alias("lang")).filter("lang is not null and text is not null")
@@ -158,11 +162,15 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     symbols = np.where(letters, ALPHABET - 1 + np.cumsum(letters), 1).astype(np.int32)
     for k, (c, _) in enumerate(seen.most_common(ALPHABET - DIGITS - 2)):
         symbols[ord(c)] = k + 2
-    languages = sorted(texts)
-    share = min(50_000, SAMPLE_SYMBOLS // max(1, len(languages)))
-    samples = [_symbols(texts[lang], symbols)[0] for lang in languages]
-    share = min([share, *map(len, samples)])  # equal samples make phrase counts comparable
-    return LanguageModel(languages, symbols, [automaton(s[:share]) for s in samples])
+    samples = {lang: _symbols(many, symbols)[0] for lang, many in sorted(texts.items())}
+    samples = {lang: sample for lang, sample in samples.items() if (sample > 1).any()}
+    room = SAMPLE_SYMBOLS
+    for k, lang in enumerate(sorted(samples, key=lambda x: len(samples[x]))):
+        samples[lang] = samples[lang][:max(1, min(LANGUAGE_SYMBOLS, room // (len(samples) - k)))]
+        room -= len(samples[lang])
+    costs = np.log([ALPHABET + len(sample) for sample in samples.values()])
+    return LanguageModel(list(samples), symbols, [automaton(sample) for sample in samples.values()],
+                         costs / costs.max(initial=1))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text",

@@ -91,6 +91,17 @@ def test_languages_of_any_script_are_told_apart(spark):
     assert all(model.predict([text(lang, 30)])[0] == [lang] for lang in [*letters] * 10)
 
 
+def test_small_and_empty_labels_leave_other_languages_alone(spark):
+    rng = random.Random(2)
+    sound = {"xx": ["ba", "be", "bo", "du", "da"], "yy": ["ki", "ku", "re", "ro", "ra"]}
+    text = lambda lang, n: " ".join("".join(rng.choices(sound[lang], k=3)) for _ in range(n))
+    rows = [(i, text(lang, 40), lang, None, "") for i, lang in enumerate(["xx", "yy"] * 30)]
+    rows += [(90, "baki duro", "a-tiny", None, ""), (91, "", "a-none", None, ""), (92, "a", "a-letter", None, "")]
+    model = language_id.learn_languages(spark.createDataFrame(rows, DOCS))
+    assert model.languages == ["a-letter", "a-tiny", "xx", "yy"]
+    assert all(model.predict([text(lang, 12)])[0] == [lang] for lang in ["xx", "yy"] * 20)
+
+
 def test_base_scores_equal_counting(docs, texts):
     held = F.col("doc_id") % 5 == 1
     got = {r.doc_id: r for r in language_model.score_texts(docs, held).collect()}
