@@ -4,11 +4,14 @@ Each source gets a share of all words by its weight, but no more than a few
 times what it holds; what it can't take goes to the others. Whole passes over
 the source (epochs) come first. The rest is a weighted sample without
 replacement: every document draws an exponential key divided by its quality,
-and the smallest keys fill the budget left.
+and those with the smallest keys fill the budget left. A document too long for
+what is left is skipped, until none fits.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +21,6 @@ WEIGHTS = (5.0, 2.0, 1.0)
 EPOCHS = 3
 #: Rows of a source that one task orders, about.
 BUCKET_ROWS = 50_000
-#: Documents per source that may fill the gap before the first one that is too long for it.
-FILLERS = 256
 
 
 def word_count(text: Column) -> Column:
@@ -57,15 +58,36 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = WEIGHTS, epo
             .select("source", "source_size", "target"))
 
 
+def _turn(placed: DataFrame, left: DataFrame) -> DataFrame:
+    """``left`` with the first document that no longer fits (``_until``) and what is left before it (``_next``).
+
+    Of the documents after ``_after``, those longer than ``_left`` are skipped.
+    Sums of whole buckets tell in which one the rest runs out; only that one is put in order.
+    """
+    fit = placed.join(left, F.col("source").eqNullSafe(F.col("_source"))).filter(
+        (F.col("size") <= F.col("_left")) & (F.col("_after").isNull() | (F.col("_order") > F.col("_after"))))
+    crossed = (fit.groupBy("source", "_bucket").agg(F.sum("size").alias("_sum"), F.first("_left").alias("_left"))
+               .withColumn("_start", F.sum("_sum").over(Window.partitionBy("source").orderBy("_bucket")) - F.col("_sum"))
+               .filter("_start <= _left and _start + _sum > _left")
+               .select(F.col("source").alias("_from"), F.col("_bucket").alias("_at"), "_start"))
+    end = F.col("_start") + F.sum("size").over(Window.partitionBy("source").orderBy("_order"))
+    cut = (fit.join(crossed, F.col("source").eqNullSafe(F.col("_from")) & (F.col("_bucket") == F.col("_at")))
+           .withColumn("_end", end).groupBy(F.col("source").alias("_again")).agg(
+               F.min(F.when(F.col("_end") > F.col("_left"), F.col("_order"))).alias("_until"),
+               (F.first("_left") - F.greatest(F.first("_start"), F.max(F.when(F.col("_end") <= F.col("_left"), F.col("_end")))))
+               .alias("_next")))
+    return left.join(cut, F.col("_source").eqNullSafe(F.col("_again")), "left").drop("_again")
+
+
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
                 quality: Column | None = None, seed: int = 0) -> DataFrame:
     """``docs`` with ``size`` (words), ``source_size``, ``target`` and ``copies`` appended.
 
     The mix holds every document ``copies`` times, ``EPOCHS`` times at most. A
-    source stays below its target by less than the shortest document left out,
-    or nearly so in a source of very many documents. Null and empty texts have size 0 and are taken like others; a
-    null source is a source of its own, and so is an empty name. Rows that repeat
-    an id and size are taken or left together. ``quality`` (a positive column, by
+    source stays below its target by less than the shortest document left out.
+    Null and empty texts have size 0 and are taken like others; a null source is
+    a source of its own, and so is an empty name. Rows that repeat an id and size
+    are taken or left together. ``quality`` (a positive column, by
     default the share of letters) weighs the partial pass. The same rows and seed
     give the same mix. Columns of ``docs`` named like the outputs are replaced.
     """
@@ -85,44 +107,29 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     # A document's bucket rises with its key, so buckets hold consecutive stretches of the order.
     buckets = F.greatest(F.lit(8), F.ceil(F.col("_n") / BUCKET_ROWS))
-    # Documents longer than all that a source has left to give stand aside.
-    placed = (rows.join(sources, same).withColumn("_bucket", F.floor(buckets * (1 - F.exp(-F.col("key")))))
-              .withColumn("_fill", F.when(F.col("size") <= F.col("_rest"), F.col("size")).otherwise(F.lit(0))))
-    earlier = Window.partitionBy("source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (placed.groupBy("source", "_bucket").agg(F.sum("_fill").alias("_size"))
-              .select(F.col("source").alias("_from"), F.col("_bucket").alias("_at"),
-                      F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start")))
-    upto = Window.partitionBy("source", "_bucket").orderBy("key", "id", "size")
-    order = F.struct("key", "id", "size")
-    ranked = written(
-        placed.withColumn("_upto", F.sum("_fill").over(upto))
-        .join(starts, F.col("source").eqNullSafe(F.col("_from")) & (F.col("_bucket") == F.col("_at")))
-        .select("source", order.alias("_order"), "size", "_rest", (F.col("_start") + F.col("_upto")).alias("_end")),
-        "ranked")
-    # The first document that is too long ends the sample; shorter ones after it fill what is left.
-    short = (F.col("_rest") > 0) & (F.col("size") <= F.col("_rest"))
-    fits = short & (F.col("_end") <= F.col("_rest"))
-    cut = written(ranked.groupBy("source").agg(
-        F.max(F.when(fits, F.col("_order"))).alias("_cut"),
-        (F.first("_rest") - F.coalesce(F.max(F.when(fits, F.col("_end"))), F.lit(0))).alias("_left"))
-        .withColumnRenamed("source", "_source"), "cuts")
-    in_turn = F.row_number().over(Window.partitionBy("_source").orderBy("_order"))
-    none = F.array().cast(f"array<{ranked.schema['_order'].dataType.simpleString()}>")
-    last = (ranked.join(cut, same).filter(~fits & (F.col("size") > 0) & (F.col("size") <= F.col("_left")))
-            .select("_source", "_left", "_order", in_turn.alias("_turn")).filter(F.col("_turn") <= FILLERS)
-            .groupBy("_source").agg(F.first("_left").alias("_left"), F.sort_array(F.collect_list("_order")).alias("_next"))
-            .select("_source", F.aggregate(
-                "_next", F.struct(F.col("_left").alias("left"), none.alias("more")),
-                lambda had, one: F.when(one["size"] <= had["left"], F.struct(
-                    (had["left"] - one["size"]).alias("left"), F.array_append(had["more"], one).alias("more")))
-                .otherwise(had), lambda had: had["more"]).alias("_more")))
-    chosen = sources.alias("s")
-    for table in (cut.select("_source", "_cut"), last):
-        table = table.toDF("_again", table.columns[1])
-        chosen = chosen.join(table, F.col("_source").eqNullSafe(F.col("_again")), "left").drop("_again")
-    chosen = written(chosen.select("_source", "source_size", "target", "_passes", "_rest", "_cut", "_more"), "chosen")
-    more = F.coalesce(short & (F.col("_mine") <= F.col("_cut")), F.lit(False)) | F.coalesce(
-        F.array_contains("_more", F.col("_mine")), F.lit(False))
+    placed = written(
+        rows.join(sources, same).filter((F.col("_rest") > 0) & (F.col("size") <= F.col("_rest")))
+        .select("source", F.floor(buckets * (1 - F.exp(-F.col("key")))).alias("_bucket"),
+                F.struct("key", "id", "size").alias("_order"), "size"), "placed")
+    order = placed.schema["_order"].dataType
+    left = sources.filter("_rest > 0").select("_source", F.col("_rest").alias("_left"), F.lit(None).cast(order).alias("_after"))
+    turns = []
+    while not left.isEmpty():
+        turns.append(written(_turn(placed, left), "turn"))
+        left = turns[-1].filter("_until is not null and _next > 0").select(
+            "_source", F.col("_next").alias("_left"), F.col("_until").alias("_after"))
+    chosen = sources.select("_source", "source_size", "target", "_passes")
+    if turns:
+        taken = reduce(DataFrame.union, turns).groupBy(F.col("_source").alias("_again")).agg(
+            F.collect_list(F.struct("_left", "_after", "_until")).alias("_turns"))
+        chosen = chosen.join(taken, F.col("_source").eqNullSafe(F.col("_again")), "left").drop("_again")
+    else:
+        chosen = chosen.withColumn("_turns", F.lit(None).cast(f"array<struct<_left: double, _after: {order.simpleString()}, "
+                                                              f"_until: {order.simpleString()}>>"))
+    chosen = written(chosen, "chosen")
+    more = F.coalesce(F.exists("_turns", lambda t: (F.col("size") <= t["_left"])
+                               & (t["_after"].isNull() | (F.col("_mine") > t["_after"]))
+                               & (t["_until"].isNull() | (F.col("_mine") < t["_until"]))), F.lit(False))
     return (docs.withColumn("size", word_count(F.col(text_col)))
             .withColumn("_mine", F.struct(key.alias("key"), F.col(id_col).alias("id"), F.col("size").alias("size")))
             .join(chosen, F.col(source_col).eqNullSafe(F.col("_source")))

@@ -228,6 +228,13 @@ def test_a_mix_meets_its_targets(docs, texts):
     assert mixing.mix_sources(docs.limit(0)).isEmpty()
 
 
+def test_short_documents_fill_what_a_long_one_leaves(spark):
+    rows = [(0, "w " * 1000, None, "a", "")] + [(i, "w " * (1000 if i < 4 else 1), None, "b", "") for i in range(1, 1504)]
+    long_first = F.when(F.length("text") > 9, F.lit(1e9)).otherwise(F.lit(1.0))
+    got = mixing.mix_sources(spark.createDataFrame(rows, DOCS), quality=long_first).filter("source = 'b'").collect()
+    assert sum(r.copies * r.size for r in got) == got[0].target == 2500
+
+
 def test_shards_are_equal_gapless_and_whole(spark):
     rows = spark.range(1003).select("id", F.lit("x").alias("shard")).union(spark.range(5).select("id", F.lit("x")))
     got = sharding.shuffled_shards(rows, ["id"], 7, seed=2).collect()
