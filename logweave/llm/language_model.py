@@ -28,8 +28,6 @@ FREQUENT, ENDINGS = 96, 32
 #: Words whose counts every task holds; counts of rarer ones are joined.
 LISTED = 1 << 20
 PLACES, SIZE, PASSES = 6, 32, 2
-#: One position in so many, drawn at random from every text, is a training example in a pass.
-SPACING = 8
 BATCH, NOISE, RATE = 1024, 64, 0.1
 COUNTED = 1 << 21
 END = np.uint64(1 << 40)
@@ -148,9 +146,9 @@ class LogBilinear:
         return found[where]
 
     def train(self, units: np.ndarray, at: np.ndarray, squares: np.ndarray, rng: np.random.Generator) -> None:
-        """Steps of noise-contrastive estimation; ``squares`` sums those so far (Adagrad)."""
+        """Steps of noise-contrastive estimation over every position; ``squares`` sums those so far (Adagrad)."""
         row, where = self.spaced(units, at)
-        where = rng.permutation(where)[:-(-len(where) // SPACING)]
+        where = rng.permutation(where)
         odds, noise = np.log(NOISE * self.noise), np.cumsum(self.noise, dtype=np.float64)
         for low in range(0, len(where), BATCH):
             here = where[low:low + BATCH]

@@ -125,6 +125,16 @@ def test_the_model_learns_which_words_go_together():
     assert model.log_probabilities(units[-4000:], at[:41]).mean() > np.log(1 / 50) + 0.4
 
 
+def test_every_position_is_a_training_example(monkeypatch):
+    summed, real = language_model._summed, []
+    monkeypatch.setattr(language_model, "_summed", lambda rows, values, size: (
+        real.extend(rows.tolist() if size == language_model._UNITS else []), summed(rows, values, size))[1])
+    units = np.random.default_rng(1).integers(0, language_model._UNITS, 3000)
+    model = language_model.LogBilinear(np.full(language_model._UNITS, 1 / language_model._UNITS))
+    model.train(units, np.array([0, 1000, 3000]), np.full_like(model.flat, 1e-4), np.random.default_rng(2))
+    assert Counter(real) == Counter(units.tolist())
+
+
 def test_model_probabilities_sum_to_one():
     model = language_model.LogBilinear(np.full(language_model._UNITS, 1 / language_model._UNITS))
     every = np.arange(language_model._UNITS)
