@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweave.llm import (
-    language_id, language_model, licenses, mixing, near_vectors, ngram_join, packing, sharding, top_products, warc)
+    bpe, language_id, language_model, licenses, mixing, near_vectors, ngram_join, packing, sharding, top_products, warc)
 from logweave.llm.tables import documents, embeddings, pages, written
 from logweave.session import work_path
 
@@ -93,3 +93,12 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
 def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     """The licences that documents state, with where they do."""
     return licenses.find_licenses(documents(spark, root))
+
+
+def token_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's token ids and the text they decode to, as digests."""
+    encoded = bpe.encode_texts(documents(spark, root).select("doc_id", "text"), byte_bpe())
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    encoded = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"), "ids")
+    return bpe.decode_ids(encoded, byte_bpe()).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))

@@ -30,6 +30,8 @@ from logweave.llm.words import run_hashes, text_slices, utf8
 
 #: Distinct words whose ids a task keeps; beyond them it starts anew.
 KNOWN_WORDS = 1_500_000
+#: Bytes from which on a word goes through the slower library, which takes runs of any length.
+LONG_WORD = 4096
 #: How byte-level BPE splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _tokenizers: dict[str, "WordTokenizer"] = {}
@@ -65,6 +67,7 @@ class WordTokenizer:
         with open(path, encoding="utf-8") as file:
             ranks = _byte_ranks(json.load(file))
         self.coder = ranks and tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.ranks = ranks
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
@@ -72,8 +75,14 @@ class WordTokenizer:
         self.known, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def word_ids(self, word: str) -> list[int]:
+        """The ids of one word, which may hold special tokens or be very long."""
+        if self.coder is None or len(word) >= LONG_WORD or any(s in word for s in self.special):
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        return self.coder.encode_ordinary(word)
+
     def _learn(self, hashes: np.ndarray, new: list[bytes]) -> None:
-        found = [self.coder.encode_ordinary(w.decode()) for w in new]
+        found = [self.word_ids(w.decode()) for w in new]
         place = np.arange(len(self.known), len(self.known) + len(new))
         self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32)))
         self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(list(map(len, found)))))
