@@ -12,7 +12,7 @@ price and shrinks. Converged prices are distances to the end, arcs on cheapest
 paths are those that stay tight, and of these the smallest edit letter is taken
 at every node.
 
-A long conversation is cut into parts of at most ``PART_TURNS`` turns. A part is
+A long conversation is cut into parts of bounded size. A part is
 solved for each way it can be entered and left, and only those small tables of
 all its parts meet.
 """
@@ -179,15 +179,18 @@ def _chained(conv, parts):
     return found
 
 
-def ordered(turns: DataFrame, conv_col: str = "conv_id", order: list[Column | str] = ("turn",)) -> DataFrame:
+def ordered(turns: DataFrame, conv_col: str = "conv_id", order: list[Column | str] = ("turn",),
+            part_bits: int = PART_BITS) -> DataFrame:
     """``turns`` in order, written: ``_at`` numbers them upwards within a conversation, ``_part`` cuts long ones.
 
-    Rows are dealt by ranges of conversation and order, so that many tasks share a long conversation.
+    Rows are dealt by ranges of conversation and order, so that many tasks share a
+    long conversation. Turns without a number come first if ``order`` is the number,
+    rows without a conversation make one together, and other columns stay.
     """
     by = [F.col(conv_col), *order]
     return written(turns.repartitionByRange(*by).sortWithinPartitions(*by)
                    .withColumn("_at", F.monotonically_increasing_id())
-                   .withColumn("_part", F.shiftright("_at", PART_BITS)), "turns")
+                   .withColumn("_part", F.shiftright("_at", part_bits)), "turns")
 
 
 def faults(turns: DataFrame, conv_col: str = "conv_id") -> DataFrame:
