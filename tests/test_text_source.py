@@ -44,15 +44,25 @@ def test_events_from_files(spark, tmp_path):
 
 
 def test_listing_of_a_real_folder_feeds_discovery(spark, tmp_path):
-    from logweave.sources.discovery import listing_from_paths, log_discovery
+    from logweave.sources.discovery import MissingInput, listing_from_paths, log_discovery
     logs = tmp_path / "logs"
     (logs / "old").mkdir(parents=True)
-    for name in ("agent one.log", "agent.log.1", "notes.txt", "x.crash"):
+    (logs / "empty").mkdir()
+    for name in ("agent [1] one%20.log", "agent.log.1", "notes.txt", "x.crash"):
         (logs / name).write_text("line\n")
     (logs / "old" / "deep.log").write_text("line\n")
-    listing = listing_from_paths(spark, [str(tmp_path)])
-    got = [r.path for r in log_discovery(listing, [str(logs)]).orderBy("position").collect()]
-    assert got == [str(logs / "agent one.log"), str(logs / "agent.log.1"), str(logs / "x.crash")]
+
+    def found(*inputs):
+        inputs = [str(i) for i in inputs]
+        return [r.path for r in log_discovery(listing_from_paths(spark, inputs), inputs).orderBy("position").collect()]
+
+    logs_found = [str(logs / "agent [1] one%20.log"), str(logs / "agent.log.1"), str(logs / "x.crash")]
+    assert found(logs) == logs_found
+    assert found(logs / "notes.txt", logs) == [str(logs / "notes.txt"), *logs_found]
+    with pytest.warns(UserWarning, match="no log files"):
+        assert found(logs / "empty") == []
+    with pytest.raises(MissingInput):
+        found(logs, logs / "missing.log")
 
 
 def test_syslog_files(spark, tmp_path):
