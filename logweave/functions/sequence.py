@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 
 def number_by_position(df: DataFrame, file_col: str, pos_col: str, out_col: str,
-                       start: Column | int = 1, bucket_size: int = 1 << 20) -> DataFrame:
-    """Add ``out_col`` = start + rank of (file, position) - 1, with ties not allowed."""
+                       start: Column | int = 1, bucket_size: int = 1 << 20, tie_col: str | None = None) -> DataFrame:
+    """Add ``out_col`` = start + rank of (file, position) - 1; ``tie_col`` orders rows of the same position."""
     start_col = start if isinstance(start, Column) else F.lit(start)
     bucketed = df.withColumn("_bucket", F.floor(F.col(pos_col) / F.lit(bucket_size)).cast("long"))
     before = Window.orderBy(file_col, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (bucketed.groupBy(file_col, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
                .drop("_n"))
-    within = Window.partitionBy(file_col, "_bucket").orderBy(pos_col)
+    within = Window.partitionBy(file_col, "_bucket").orderBy(pos_col, *[tie_col] * bool(tie_col))
     return (bucketed.join(offsets, [file_col, "_bucket"])
             .withColumn(out_col, (start_col + F.col("_offset") + F.row_number().over(within) - 1)
                         .cast("long"))

@@ -13,12 +13,15 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logweave.functions.scope import Scope
-from logweave.operators import aggregates, approx, events as ev, files, joins, listings, rules as rl, templates
+from logweave.operators import (
+    aggregates, approx, drift, events as ev, files, incidents, joins, listings, rules as rl, templates)
 from logweave.operators import snapshots as snap
 from logweave.plans import defaults, sinks
-from logweave.plans.analyze import analyze_logs as _analyze
+from logweave.plans.analyze import analyze_logs as _analyze, analyze_run
+from logweave.plans.store import LogStore
 from logweave.sources import discovery, syslog
 from logweave.session import work_path
 from logweave.sources.tables import read_table
@@ -418,3 +421,43 @@ def event_prioritization(spark: SparkSession, root: str) -> DataFrame:
     """Templates ranked by worst level, volume, spread and recency."""
     from logweave.operators.anomalies import prioritize_issues
     return prioritize_issues(_events(spark, root), _templates(spark, root))
+
+
+def analyze_runs(spark: SparkSession, root: str, first: str = "controller.log") -> DataFrame:
+    """Two runs over the log lines, with template ids kept in between by a saved template state.
+
+    Run 1 takes the files whose name starts with ``first``, run 2 all others.
+    """
+    lines, state = _lines(spark, root), LogStore(spark, work_path(spark, "template-state"))
+    in_first = F.startswith(F.substring_index("source_file", "/", -1), F.lit(first))
+    runs = [analyze_run(lines.where(chosen), state) for chosen in (in_first, ~in_first)]
+    numbered = [run.select(F.lit(i).cast("long").alias("run"), "template_id", "template", "is_new", "events")
+                for i, run in enumerate(runs, 1)]
+    return numbered[0].unionByName(numbered[1])
+
+
+# Failures and what surrounds them -------------------------------------------
+
+def failure_precursors(spark: SparkSession, root: str, within_seconds: float = 3600) -> DataFrame:
+    """Templates that come before each kind of failure more or less often than before any event."""
+    return incidents.failure_precursors(_events(spark, root), within_seconds)
+
+
+def host_incidents(spark: SparkSession, root: str, gap_seconds: float = 600, margin_seconds: float = 60) -> DataFrame:
+    """Each host's fatal events grouped into incidents, with its syslog's activity around them."""
+    return incidents.host_incidents(_events(spark, root), read_table(spark, root, "syslog_lines"), gap_seconds, margin_seconds)
+
+
+def file_gaps(spark: SparkSession, root: str, threshold_seconds: float = 43200) -> DataFrame:
+    """Silences of each log that last longer than the threshold."""
+    return incidents.file_gaps(_events(spark, root), threshold_seconds)
+
+
+def security_alerts(spark: SparkSession, root: str, least_failures: int = 5, within_seconds: float = 600) -> DataFrame:
+    """Accepted sign-ins from addresses that had just failed many times."""
+    return incidents.security_alerts(read_table(spark, root, "auth_lines"), least_failures, within_seconds)
+
+
+def template_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How each template's text generalised over the versions of the template table."""
+    return drift.template_drift(read_table(spark, root, "log_template_versions"))

@@ -390,3 +390,102 @@ SELECT source_file, line_no,
 FROM s
 WHERE line_start IS NULL OR (is_header AND ({HEADER_TIME}) IS NULL)
 """
+
+FAILURE_PRECURSORS_SQL = """
+WITH e AS (
+  SELECT DISTINCT source_file, line_start, timestamp, template_id, level FROM log_events
+  WHERE NOT ignored AND timestamp IS NOT NULL AND template_id IS NOT NULL
+), p AS (
+  SELECT DISTINCT e.source_file, e.line_start, e.timestamp, e.template_id, e.level, b.template_id AS precursor_id
+  FROM e JOIN e b ON b.source_file = e.source_file AND b.timestamp < e.timestamp
+                 AND b.timestamp >= e.timestamp - INTERVAL 3600 SECONDS
+), usual AS (SELECT precursor_id, count(*) / (SELECT count(*) FROM e) AS base_share FROM p GROUP BY precursor_id),
+f AS (SELECT template_id, count(*) AS fatal_events FROM e WHERE level IN ('SEVERE', 'FATAL', 'ERROR') GROUP BY template_id),
+n AS (
+  SELECT template_id, precursor_id, count(*) AS preceded FROM p
+  WHERE level IN ('SEVERE', 'FATAL', 'ERROR') GROUP BY template_id, precursor_id
+)
+SELECT template_id, precursor_id, fatal_events, preceded, preceded / fatal_events AS share, base_share,
+       preceded / fatal_events / base_share AS lift
+FROM n JOIN f USING (template_id) JOIN usual USING (precursor_id)
+"""
+
+HOST = "coalesce(nullif(split_part(ltrim(source_file, '/'), '/', 3), ''), source_file)"
+
+HOST_INCIDENTS_SQL = f"""
+WITH {SYSLOG_PARSED}, s AS (SELECT {HOST} AS host, timestamp FROM timed WHERE timestamp IS NOT NULL),
+a AS (
+  SELECT DISTINCT {HOST} AS host, source_file, line_start, timestamp FROM log_events
+  WHERE NOT ignored AND level IN ('SEVERE', 'FATAL', 'ERROR') AND timestamp IS NOT NULL
+), b AS (
+  SELECT *, coalesce(timestamp - lag(timestamp) OVER w > INTERVAL 600 SECONDS, true) AS starts FROM a
+  WINDOW w AS (PARTITION BY host ORDER BY timestamp, source_file, line_start)
+), c AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY host ORDER BY timestamp, source_file, line_start
+                                   ROWS UNBOUNDED PRECEDING) AS run FROM b
+), i AS (
+  SELECT host, min(timestamp) AS started_at, max(timestamp) AS ended_at, count(*) AS events,
+         count(DISTINCT source_file) AS files, min((timestamp, source_file, line_start)) AS f
+  FROM c GROUP BY host, run
+)
+SELECT host, started_at, ended_at, events, files, f[2] AS first_file, f[3] AS first_line_start,
+       (SELECT count(*) FROM s WHERE s.host = i.host AND s.timestamp >= i.started_at - INTERVAL 60 SECONDS
+                                 AND s.timestamp <= i.ended_at + INTERVAL 60 SECONDS) AS syslog_lines
+FROM i
+"""
+
+FILE_GAPS_SQL = """
+WITH t AS (
+  SELECT source_file, timestamp, min(line_start) AS low, max(line_start) AS high FROM log_events
+  WHERE timestamp IS NOT NULL GROUP BY source_file, timestamp
+), n AS (
+  SELECT *, lead(timestamp) OVER w AS gap_end, lead(low) OVER w AS line_after FROM t
+  WINDOW w AS (PARTITION BY source_file ORDER BY timestamp)
+)
+SELECT source_file, timestamp AS gap_start, gap_end, (epoch_us(gap_end) - epoch_us(timestamp)) / 1e6 AS gap_seconds,
+       high AS line_before, line_after
+FROM n WHERE epoch_us(gap_end) - epoch_us(timestamp) > 43200000000
+"""
+
+SIGN_IN = "for (.*) from ([^ ]+) port [0-9]+ ssh2"
+
+SECURITY_ALERTS_SQL = f"""
+WITH {SYSLOG_PARSED.replace("syslog_lines", "auth_lines")}, l AS (
+  SELECT * FROM timed WHERE timestamp IS NOT NULL AND regexp_matches(system, ' sshd\\[[0-9]+\\]$')
+), f AS (
+  SELECT source_file, timestamp, regexp_extract(message, 'Failed password {SIGN_IN}', 2) AS address,
+         coalesce(try_cast(regexp_extract(message, '^message repeated ([0-9]+) times', 1) AS BIGINT), 1) AS n
+  FROM l WHERE regexp_matches(message, '^(message repeated [0-9]+ times: \\[ )?Failed password {SIGN_IN}')
+), a AS (
+  SELECT source_file, line_no, timestamp, regexp_extract(message, '^Accepted [^ ]+ {SIGN_IN}', 1) AS user_name,
+         regexp_extract(message, '^Accepted [^ ]+ {SIGN_IN}', 2) AS address
+  FROM l WHERE regexp_matches(message, '^Accepted [^ ]+ {SIGN_IN}')
+)
+SELECT a.source_file, a.line_no, a.timestamp, a.user_name, a.address, sum(f.n)::BIGINT AS failures,
+       count(DISTINCT f.source_file) AS hosts
+FROM a JOIN f ON f.address = a.address AND f.timestamp <= a.timestamp
+             AND f.timestamp >= a.timestamp - INTERVAL 600 SECONDS
+GROUP BY ALL HAVING sum(f.n) >= 5
+"""
+
+TEMPLATE_DRIFT_SQL = """
+WITH t AS (
+  SELECT template_id, version, template,
+         list_filter(regexp_split_to_array(template, '\\s+'), lambda x: x <> '') AS tokens FROM log_template_versions
+), p AS (SELECT *, lag(tokens) OVER (PARTITION BY template_id ORDER BY version) AS before FROM t),
+c AS (
+  SELECT *, CASE WHEN before IS NULL OR before = tokens THEN 'same'
+                 WHEN len(before) = len(tokens)
+                      AND len(list_filter(list_zip(before, tokens), lambda x: x[1] <> x[2] AND x[2] <> '<*>')) = 0
+                 THEN 'generalised' ELSE 'rewritten' END AS kind,
+         len(list_filter(list_zip(before, tokens), lambda x: x[1] <> x[2])) AS lost
+  FROM p
+)
+SELECT template_id, min(version) AS first_version, max(version) AS last_version,
+       arg_min(template, version) AS first_template, arg_max(template, version) AS last_template,
+       count(*) FILTER (kind = 'generalised') AS generalised, count(*) FILTER (kind = 'rewritten') AS rewritten,
+       coalesce(sum(lost) FILTER (kind = 'generalised'), 0)::BIGINT AS tokens_lost,
+       coalesce(len(list_filter(arg_max(tokens, version), lambda x: x = '<*>')) / nullif(len(arg_max(tokens, version)), 0), 0)
+         AS wildcard_share
+FROM c GROUP BY template_id
+"""

@@ -63,6 +63,13 @@ SYSLOG_LINES = T.StructType([
     T.StructField("line", T.StringType(), False),
 ])
 
+TEMPLATE_VERSIONS = T.StructType([
+    T.StructField("template_id", T.LongType(), False),
+    T.StructField("version", T.LongType(), False),
+    T.StructField("template", T.StringType(), False),
+    T.StructField("updated_at", T.TimestampType(), False),
+])
+
 SNAPSHOTS = T.StructType([
     T.StructField("log_name", T.StringType(), False),
     T.StructField("captured_at", T.TimestampType(), False),
@@ -78,4 +85,6 @@ TABLES = {
     "log_listing": LISTING,
     "syslog_lines": SYSLOG_LINES,
     "log_snapshots": SNAPSHOTS,
+    "log_template_versions": TEMPLATE_VERSIONS,
+    "auth_lines": SYSLOG_LINES,
 }

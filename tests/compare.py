@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["log_lines", "log_events", "log_templates", "log_rules", "log_listing", "syslog_lines",
-          "log_snapshots"]
+          "log_snapshots", "log_template_versions", "auth_lines"]
 
 
 def norm(value):

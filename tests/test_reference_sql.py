@@ -51,6 +51,11 @@ CASES = {
     "header_extract": (ref.HEADER_EXTRACT_SQL, None),
     "parse_events": (ref.PARSE_EVENTS_SQL, None),
     "parse_rejects": (ref.PARSE_REJECTS_SQL, None),
+    "failure_precursors": (ref.FAILURE_PRECURSORS_SQL, None),
+    "host_incidents": (ref.HOST_INCIDENTS_SQL, None),
+    "file_gaps": (ref.FILE_GAPS_SQL, None),
+    "security_alerts": (ref.SECURITY_ALERTS_SQL, None),
+    "template_drift": (ref.TEMPLATE_DRIFT_SQL, None),
 }
 
 
