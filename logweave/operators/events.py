@@ -9,8 +9,8 @@ all lines, into one task. Instead each file is cut into chunks of
 ``chunk_lines`` lines: the running maximum is taken per chunk, and lines
 before the first header of a chunk take the last header of any earlier chunk
 from a small per-chunk summary. Events are assembled inside their chunk's
-partition, and the few pieces of events that run past a chunk edge are
-gathered and appended, so all lines move through one exchange. The result is
+partition; only the last event of each chunk, which may run past its edge, is
+gathered separately. All lines move through one exchange, which every step reuses. The result is
 the same for any split of the input, and a line never joins another file's
 event.
 """
@@ -112,7 +112,7 @@ def header_extract(lines: DataFrame, pattern: str = HEADER_PATTERN) -> DataFrame
 def assign_event_starts(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
                         file_cols: tuple[str, ...] = ("source_file",),
                         pattern: str = HEADER_PATTERN) -> DataFrame:
-    """Cleaned lines with ``is_header`` and ``line_start`` (null for preamble).
+    """Cleaned lines with ``is_header``, ``line_start`` (null for preamble) and the chunk's ``last_header``.
 
     ``file_cols`` name the columns that identify one file.
     """
@@ -121,24 +121,27 @@ def assign_event_starts(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES
     # Hash-partition by (file, chunk) before the regex: the window and the
     # per-chunk summary need exactly this partitioning, and the header test
     # then runs in parallel however few input splits there are.
-    # The keys are never null; saying so up front keeps both uses of this
-    # exchange identical, so Spark reuses it instead of shuffling twice.
-    keys_present = F.col("line_no").isNotNull()
+    # The keys are never null; saying so up front keeps all uses of this
+    # exchange identical, so Spark reuses it instead of shuffling again.
+    keys_present = F.col("line_no").isNotNull() & chunk.isNotNull()
     for c in files:
         keys_present = keys_present & F.col(c).isNotNull()
-    marked = (clean_lines(lines, file_cols).where(keys_present).withColumn("chunk", chunk)
+    # An alias with metadata stays in every branch, where the optimizer would drop a plain one from some.
+    named = [F.col(c).alias(c, metadata={"names": "file"}) for c in files]
+    marked = (clean_lines(lines, file_cols).select(*named, "line_no", "line").where(keys_present).withColumn("chunk", chunk)
               .repartition(*files, "chunk")
               .withColumn("is_header", is_header(F.col("line"), pattern)))
     header_no = F.when(F.col("is_header"), F.col("line_no"))
     in_chunk = Window.partitionBy(*files, "chunk").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    local = marked.withColumn("local_start", F.max(header_no).over(in_chunk))
+    local = marked.withColumn("local_start", F.max(header_no).over(in_chunk)).withColumn(
+        "last_header", F.max(header_no).over(Window.partitionBy(*files, "chunk")))
 
     earlier = Window.partitionBy(*files).orderBy("chunk").rowsBetween(
         Window.unboundedPreceding, -1)
     carry = (marked.groupBy(*files, "chunk")
-             .agg(F.max(header_no).alias("last_header"))
-             .withColumn("carry_in", F.max("last_header").over(earlier))
+             .agg(F.max(header_no).alias("_last"))
+             .withColumn("carry_in", F.max("_last").over(earlier))
              .select(*files, "chunk", "carry_in"))
     return (local.join(carry, [*files, "chunk"], "left")
             .withColumn("line_start", F.coalesce("local_start", "carry_in"))
@@ -154,24 +157,14 @@ def parse_events(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
     """
     files = list(file_cols)
     starts = assign_event_starts(lines, chunk_lines, file_cols, pattern).where(F.col("line_start").isNotNull())
-    # The lines are already partitioned by (file, chunk). Lines in their
-    # event's own chunk are grouped there, with no exchange; the few lines
-    # that continue an event from an earlier chunk (those before a chunk's
-    # first header) are gathered by event and appended.
-    head_chunk = F.floor(F.col("line_start") / F.lit(chunk_lines)).cast("long")
-    heads = (starts.where(F.col("chunk") == head_chunk)
-             .groupBy(*files, "chunk", "line_start")
-             .agg(F.max("line_no").alias("line_end"),
-                  F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("body"))
-             .drop("chunk"))
-    tails = (starts.where(F.col("chunk") != head_chunk)
-             .groupBy(*files, "line_start")
-             .agg(F.max("line_no").alias("tail_end"),
-                  F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("tail_body")))
-    grouped = (heads.join(tails, [*files, "line_start"], "left")
-               .select(*files, "line_start", F.coalesce("tail_end", "line_end").alias("line_end"),
-                       F.when(F.col("tail_body").isNull(), F.col("body"))
-                       .otherwise(F.concat("body", "tail_body")).alias("body")))
+    # The lines are already partitioned by (file, chunk), so events that end in
+    # their chunk are put together there, with no exchange. Only a chunk's last
+    # event can run on into later chunks; its lines alone are gathered by event.
+    starts_here = F.col("chunk") == F.floor(F.col("line_start") / F.lit(chunk_lines)).cast("long")
+    inside = starts_here & (F.col("line_start") < F.col("last_header"))
+    event = [F.max("line_no").alias("line_end"), F.sort_array(F.collect_list(F.struct("line_no", "line"))).alias("body")]
+    grouped = (starts.where(inside).groupBy(*files, "chunk", "line_start").agg(*event).drop("chunk")
+               .unionByName(starts.where(~F.coalesce(inside, F.lit(False))).groupBy(*files, "line_start").agg(*event)))
     header = F.col("body")[0]["line"]
     continuation = F.transform(F.slice(F.col("body"), 2, 1 << 30), lambda x: x["line"])
     stack = F.filter(continuation, lambda x: ~is_blank(x))
