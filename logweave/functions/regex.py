@@ -22,11 +22,23 @@ _NAMED_REF = re.compile(r"\(\?P=([A-Za-z_][A-Za-z0-9_]*)\)")
 JAVA_PY_FLAGS = "(?U)(?d)"
 
 
+# Escapes that Java lacks or reads otherwise.
+_ESCAPES = {"s": "[\\s\\x1C-\\x1F]", "S": "[\\S&&[^\\x1C-\\x1F]]", "Z": "\\z", "v": "\\x0B"}
+_CODE = re.compile(r"\\(?:U([0-9A-Fa-f]{8})|0([0-7]{0,2}))")
+_COMMENT = re.compile(r"\(\?#[^)]*\)")
+_NO_MATCH_IN_JAVA = re.compile(r"\(\?(?:\(|[a-zA-Z]*[aL][a-zA-Z]*[-:)])")
+
+
+class UnsupportedPattern(ValueError):
+    """A valid Python pattern that the JVM has no equal for."""
+
+
 def python_regex_error(pattern: str) -> str | None:
-    """The error Python's ``re`` gives for ``pattern``, or None if it compiles."""
+    """Why ``pattern`` cannot be used: Python's ``re`` refuses it, or the JVM cannot run it. None if it can."""
     try:
         re.compile(pattern)
-    except re.error as exc:
+        to_java_regex(pattern)
+    except (re.error, UnsupportedPattern) as exc:
         return str(exc)
     return None
 
@@ -35,21 +47,30 @@ def _java_syntax(pattern: str) -> str:
     """Give characters the meaning they have in Python.
 
     ``\\s`` and ``\\S`` cover Python's white space. In a class, ``[`` and ``&&`` are
-    plain characters; outside one, so is a brace that is no repeat count.
+    plain characters; outside one, so is a brace that is no repeat count. Groups
+    that depend on another and ASCII-only matching have no equal and are refused.
     """
     out, i, in_class = [], 0, False
     while i < len(pattern):
         ch = pattern[i]
         if ch == "\\" and i + 1 < len(pattern):
             nxt = pattern[i + 1]
-            if nxt == "s":
-                out.append("\\s\\x1C-\\x1F" if in_class else "[\\s\\x1C-\\x1F]")
-            elif nxt == "S":
-                out.append("[\\S&&[^\\x1C-\\x1F]]")
+            if code := _CODE.match(pattern, i):
+                out.append(f"\\x{{{int(code[1], 16) if code[1] else int(code[2] or '0', 8):x}}}")
+                i = code.end()
+                continue
+            if in_class and nxt in "sb":
+                out.append("\\s\\x1C-\\x1F" if nxt == "s" else "\\x08")
             else:
-                out.append(ch + nxt)
+                out.append(_ESCAPES.get(nxt, ch + nxt))
             i += 2
             continue
+        if ch == "(" and not in_class:
+            if comment := _COMMENT.match(pattern, i):
+                i = comment.end()
+                continue
+            if _NO_MATCH_IN_JAVA.match(pattern, i):
+                raise UnsupportedPattern(f"unsupported group at position {i}")
         if ch == "[" and not in_class:
             in_class = True
             out.append(ch)
