@@ -276,9 +276,9 @@ def parse_events(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_rejects(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Writes the rejected lines to ``path`` (beside a store's events) and returns them."""
-    rejects = ev.parse_rejects(_lines(spark, root))
-    rejects.write.mode("errorifexists").parquet(_out(spark, path, "rejects"))
-    return rejects
+    path = _out(spark, path, "rejects")
+    ev.parse_rejects(_lines(spark, root)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def mask_messages(spark: SparkSession, root: str) -> DataFrame:

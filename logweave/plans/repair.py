@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweave.operators.templates import assign_templates
 from logweave.plans.store import LogStore
+from logweave.session import saved
 
 
 def repaired_events(events: DataFrame, templates: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -19,7 +19,7 @@ def repaired_events(events: DataFrame, templates: DataFrame) -> tuple[DataFrame,
     """
     distinct = events.distinct()
     valid = templates.select("template_id", F.lit(True).alias("_known"))
-    marked = distinct.join(valid, "template_id", "left").persist(StorageLevel.MEMORY_AND_DISK)
+    marked = saved(distinct.join(valid, "template_id", "left"), "marked")
     lost = marked.where(F.col("_known").isNull()).drop("template_id", "_known")
     given, clusters = assign_templates(lost, seeds=templates)
     kept = marked.where("_known").select(*events.columns, F.lit(False).alias("retemplated"))
@@ -38,6 +38,5 @@ def repair_store(store: LogStore, root: str) -> tuple[LogStore, DataFrame]:
     changed = F.coalesce(F.col("_old") != F.col("template"), F.lit(True))
     templates = clusters.join(before, "template_id", "left").select(
         "template_id", "template", F.when(changed, F.current_timestamp()).otherwise(F.col("updated_at")).alias("updated_at"))
-    # Mining is checkpointed; the marked events are written once, so that flags and rows agree.
-    events = events.checkpoint()
+    events = saved(events, "repaired")
     return LogStore.create(store.spark, root, events=events.drop("retemplated"), templates=templates), events

@@ -1,8 +1,8 @@
 """Sinks: JSON Lines export and the plain-text reports.
 
 Each function returns the rows it writes (so they can be checked or reused)
-and, given a path, writes them with Spark's text or JSON writer. Rows are
-written in order: the frame is globally sorted, so the part files, read in
+and, given a path, writes them with Spark's text writer; what it returns is then
+read back, so the work behind it is done once. Rows are written in order: the frame is globally sorted, so the part files, read in
 name order, hold the lines in order. A sink never replaces an existing path:
 writing to one that exists fails, so give each run a new path.
 """
@@ -21,6 +21,7 @@ from logweave.functions.timestamps import parse_instant, utc_text
 from logweave.operators.aggregates import top_template_examples, with_template_text
 from logweave.operators.joins import syslog_near
 from logweave.operators.listings import FATAL_LEVELS, in_window
+from logweave.session import saved
 
 JSON_KEYS = ["source_file", "line_start", "line_end", "timestamp", "timestamp_raw", "thread_id", "level",
              "logger", "method", "message", "stack_trace", "template_id", "template", "tags", "ignored"]
@@ -36,9 +37,12 @@ def report_time(ts: Column) -> Column:
     return F.coalesce(F.concat(utc_text(ts, " "), F.lit("+00:00")), F.lit("None"))
 
 
-def write_lines(rows: DataFrame, path: str | None) -> None:
+def write_lines(rows: DataFrame, path: str | None) -> DataFrame:
+    """``rows``, also written in line order if there is a ``path``."""
     if path is not None:
+        rows = saved(rows, "report")
         rows.orderBy("line_no").select("text").write.mode("errorifexists").text(path)
+    return rows
 
 
 def events_json(events: DataFrame, templates: DataFrame, path: str | None = None) -> DataFrame:
@@ -49,6 +53,7 @@ def events_json(events: DataFrame, templates: DataFrame, path: str | None = None
     out = joined.select(F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("json"))
     if path is not None:
         out.write.mode("errorifexists").text(path)
+        return events.sparkSession.read.text(path, lineSep="\n").withColumnRenamed("value", "json")
     return out
 
 
@@ -63,8 +68,7 @@ def fatal_report(events: DataFrame, path: str | None = None) -> DataFrame:
     rows = events.where(~F.col("ignored") & F.col("level").isin(*FATAL_LEVELS))
     numbered = number_by_position(rows, "source_file", "line_start", "line_no")
     out = numbered.select("line_no", _event_line().alias("text"))
-    write_lines(out, path)
-    return out
+    return write_lines(out, path)
 
 
 def window_report(events: DataFrame, center: datetime | str, before: timedelta, after: timedelta,
@@ -73,8 +77,7 @@ def window_report(events: DataFrame, center: datetime | str, before: timedelta,
     rows = in_window(events, center, before, after)
     numbered = number_by_position(rows, "source_file", "line_start", "line_no")
     out = numbered.select("line_no", _event_line().alias("text"))
-    write_lines(out, path)
-    return out
+    return write_lines(out, path)
 
 
 def top_templates_report(events: DataFrame, templates: DataFrame, n: int = 20,
@@ -90,8 +93,7 @@ def top_templates_report(events: DataFrame, templates: DataFrame, n: int = 20,
                     F.format_string("%2d", F.col("template_id")), F.lit("] x"), F.col("count").cast("string"),
                     F.lit("  "), F.coalesce(F.col("template"), F.lit("None")))
     out = numbered.select("line_no", text.alias("text"))
-    write_lines(out, path)
-    return out
+    return write_lines(out, path)
 
 
 @F.pandas_udf(T.StringType())
@@ -111,5 +113,5 @@ def syslog_report(syslog: DataFrame, anchor: datetime | str, threshold_seconds:
                                    F.col("line")).alias("text"))
     if folder is not None:
         name = "sys-match-" + parse_instant(anchor).isoformat().replace(":", "-")
-        write_lines(out, f"{folder.rstrip('/')}/{name}")
+        return write_lines(out, f"{folder.rstrip('/')}/{name}")
     return out

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -60,3 +60,15 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint root for one job run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/logweave-work/{name}-{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet under the checkpoint root, and read back.
+
+    For results that several later steps read: unlike a cache it survives lost
+    executors, and unlike a checkpoint it computes ``df`` once.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
