@@ -10,13 +10,14 @@ to the tasks as dense transition tables, which follow many texts at once.
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweave.llm.tables import rows_with_ids
@@ -102,13 +103,29 @@ def automaton(text: np.ndarray) -> np.ndarray:
     return table.ravel()
 
 
+#: The automata of the model that this process used last.
+_automata: dict[str, list[np.ndarray]] = {}
+
+
 @dataclass
 class LanguageModel:
+    """What the tasks need to know: the languages' samples, which are far smaller than their automata."""
     languages: list[str]
     symbols: np.ndarray
-    automata: list[np.ndarray]
+    samples: list[np.ndarray]
     costs: np.ndarray
 
+    def __post_init__(self):
+        self.key = hashlib.sha256(b"|".join(s.tobytes() for s in self.samples)).hexdigest()
+
+    @property
+    def automata(self) -> list[np.ndarray]:
+        """Each sample's automaton, built once in every process that predicts."""
+        if self.key not in _automata:
+            _automata.clear()
+            _automata[self.key] = [automaton(s) for s in self.samples]
+        return _automata[self.key]
+
     def phrases(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per text and language the number of phrases; per text its symbols, and whether it has a letter."""
         flat, at = _symbols(texts, self.symbols)
@@ -139,22 +156,6 @@ class LanguageModel:
                 np.where(letters, share, 0.0))
 
 
-def _automata(spark: SparkSession, samples: list[np.ndarray]) -> list[np.ndarray]:
-    """Each sample's automaton. Executors build them: one in the making takes far more memory than its table."""
-    if not samples:
-        return []
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k, sample in zip(batch.column("k").to_pylist(), batch.column("sample").to_pylist()):
-                table = automaton(np.frombuffer(sample, np.uint8)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([pa.array([k]), pa.array([table.tobytes()])], ["k", "states"])
-
-    rows = pa.table({"k": range(len(samples)), "sample": [s.astype(np.uint8).tobytes() for s in samples]})
-    built = spark.createDataFrame(rows).repartition(len(samples)).mapInArrow(build, "k long, states binary").toArrow()
-    return [np.frombuffer(t, np.int32) for t in built.sort_by("k")["states"].to_pylist()]
-
-
 def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     lang_col: str = "lang") -> LanguageModel:
     """Automata of all languages that label a text in ``labelled``.
@@ -185,7 +186,7 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
         samples[lang] = samples[lang][:max(1, min(LANGUAGE_SYMBOLS, room // (len(samples) - k)))]
         room -= len(samples[lang])
     costs = np.log([ALPHABET + len(sample) for sample in samples.values()])
-    return LanguageModel(list(samples), symbols, _automata(labelled.sparkSession, list(samples.values())),
+    return LanguageModel(list(samples), symbols, [s.astype(np.uint8) for s in samples.values()],
                          costs / costs.max(initial=1))
 
 
