@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.scope import Scope
 from logweave.operators import (
-    aggregates, approx, drift, events as ev, files, incidents, joins, listings, rules as rl, templates)
+    aggregates, approx, digest, drift, events as ev, files, incidents, joins, listings, rules as rl, templates)
 from logweave.operators import snapshots as snap
 from logweave.plans import defaults, sinks
 from logweave.plans.analyze import analyze_logs as _analyze, analyze_run
@@ -315,6 +315,11 @@ def reapply_rules(spark: SparkSession, root: str, ruleset: str = BASELINE) -> Da
     return rl.reapply_rules(_events(spark, root), _ruleset(spark, root, ruleset))
 
 
+def level_reclassification_diff(spark: SparkSession, root: str, old: str = BASELINE, new: str = "reclassify") -> DataFrame:
+    """Stored events that would get another level or ignored flag if ruleset ``new`` replaced ``old``."""
+    return rl.reclassification_diff(_events(spark, root), _ruleset(spark, root, old), _ruleset(spark, root, new))
+
+
 def rule_match_counts(spark: SparkSession, root: str, ruleset: str = BASELINE) -> DataFrame:
     """How many stored events each rule of ``ruleset`` matched at its turn."""
     return rl.rule_match_counts(_events(spark, root), _ruleset(spark, root, ruleset))
@@ -461,3 +466,8 @@ def security_alerts(spark: SparkSession, root: str, least_failures: int = 5, wit
 def template_drift(spark: SparkSession, root: str) -> DataFrame:
     """How each template's text generalised over the versions of the template table."""
     return drift.template_drift(read_table(spark, root, "log_template_versions"))
+
+
+def daily_digest(spark: SparkSession, root: str) -> DataFrame:
+    """Activity, failures and new kinds of message per day."""
+    return digest.daily_digest(_events(spark, root), _templates(spark, root))

@@ -489,3 +489,28 @@ SELECT template_id, min(version) AS first_version, max(version) AS last_version,
          AS wildcard_share
 FROM c GROUP BY template_id
 """
+
+DAILY_DIGEST_SQL = """
+WITH e AS (
+  SELECT CAST(timestamp AT TIME ZONE 'UTC' AS DATE) AS day, source_file, template_id, NOT ignored AS active,
+         NOT ignored AND level IN ('SEVERE', 'FATAL', 'ERROR') AS fatal
+  FROM log_events WHERE timestamp IS NOT NULL
+), days AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM e),
+c AS (
+  SELECT day, count(*) FILTER (active) AS events, count(*) FILTER (NOT active) AS ignored_events,
+         count(*) FILTER (fatal) AS fatal_events, count(DISTINCT source_file) FILTER (active) AS files FROM e GROUP BY day
+), n AS (
+  SELECT day, count(*) AS new_templates
+  FROM (SELECT min(day) AS day FROM e WHERE active AND template_id IS NOT NULL GROUP BY template_id) GROUP BY day
+), t AS (
+  SELECT day, template_id FROM e WHERE fatal AND template_id IS NOT NULL GROUP BY day, template_id
+  QUALIFY row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, template_id) = 1
+)
+SELECT day, coalesce(events, 0) AS events, coalesce(ignored_events, 0) AS ignored_events,
+       coalesce(fatal_events, 0) AS fatal_events,
+       coalesce(fatal_events, 0) - lag(coalesce(fatal_events, 0)) OVER (ORDER BY day) AS fatal_change,
+       coalesce(files, 0) AS files, coalesce(new_templates, 0) AS new_templates,
+       t.template_id AS top_fatal_template_id, l.template AS top_fatal_template
+FROM days LEFT JOIN c USING (day) LEFT JOIN n USING (day) LEFT JOIN t USING (day)
+LEFT JOIN log_templates l ON l.template_id = t.template_id
+"""

@@ -51,6 +51,7 @@ CASES = {
     "header_extract": (ref.HEADER_EXTRACT_SQL, None),
     "parse_events": (ref.PARSE_EVENTS_SQL, None),
     "parse_rejects": (ref.PARSE_REJECTS_SQL, None),
+    "daily_digest": (ref.DAILY_DIGEST_SQL, None),
     "failure_precursors": (ref.FAILURE_PRECURSORS_SQL, None),
     "host_incidents": (ref.HOST_INCIDENTS_SQL, None),
     "file_gaps": (ref.FILE_GAPS_SQL, None),
