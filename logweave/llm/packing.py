@@ -82,7 +82,8 @@ class WordTokenizer:
         return self.coder.encode_ordinary(word)
 
     def _learn(self, hashes: np.ndarray, new: list[bytes]) -> None:
-        found = [self.word_ids(w.decode()) for w in new]
+        encode = self.coder.encode_ordinary
+        found = [encode(w.decode()) if len(w) < LONG_WORD else self.word_ids(w.decode()) for w in new]
         place = np.arange(len(self.known), len(self.known) + len(new))
         self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(found), np.uint32)))
         self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(list(map(len, found)))))
