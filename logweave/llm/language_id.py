@@ -204,10 +204,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, text_col):
-            found, score = shared.value.predict(part.column(text_col).to_pylist())
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found), pa.array(score)],
-                                             [*kept, lang_out, score_out])
+        try:
+            for part in text_slices(batches, text_col):
+                found, score = shared.value.predict(part.column(text_col).to_pylist())
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found), pa.array(score)],
+                                                 [*kept, lang_out, score_out])
+        finally:
+            _automata.clear()  # the process lives on and needs its memory for other work
 
     schema = docs.select(*kept, F.lit("").alias(lang_out), F.lit(0.0).alias(score_out)).schema
     return docs.select(*kept).mapInArrow(label, schema)
