@@ -3,10 +3,12 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from logweave.llm import bpe
+from logweave.llm.packing import WordTokenizer
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -48,3 +50,9 @@ def test_ids_that_mean_nothing(spark):
 def test_an_empty_table_stays_empty(spark):
     docs = spark.createDataFrame([], "doc_id int, text string")
     assert bpe.decode_ids(bpe.encode_texts(docs, PATH), PATH).isEmpty()
+
+
+def test_packing_encodes_the_same_ids(texts):
+    known = Tokenizer.from_file(PATH)
+    got = WordTokenizer(PATH).encode(pa.array(texts, pa.string()))
+    assert [ids.tolist() for ids in got] == [known.encode(t or "", add_special_tokens=False).ids for t in texts]
