@@ -33,7 +33,7 @@ FREQUENT = 1 << 18
 COUNTED = 1 << 21
 #: Documents that each document is first compared with: those it shares the most prefix shingles with.
 STARS = 3
-#: Bits that sum up a document's whole shingle set.
+#: Bits that sum up a document's whole shingle set. Larger sets have another row of at least a bit a shingle.
 MARKS = 1024
 #: Pairs of shingle lists that a task compares at once.
 PAIRS = 256
@@ -63,12 +63,25 @@ def _repeated_shingles(id_col: str, text_col: str):
     return count
 
 
+def _marks(s: np.ndarray, size: int) -> np.ndarray:
+    """``size`` bits, each flipped by every shingle that falls on it."""
+    odd = np.bincount((s % np.uint64(size)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _folded(marks: np.ndarray, size: int) -> np.ndarray:
+    """The same set's marks in ``size`` 64-bit numbers; both sizes are powers of two."""
+    while len(marks) > size:
+        marks = marks[:len(marks) // 2] ^ marks[len(marks) // 2:]
+    return marks
+
+
 def _prefixes(id_col: str, text_col: str, frequent: np.ndarray, percent: int):
     """frequent: sorted shingles; its second row has their places in the order."""
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, place = frequent
         for part in text_slices(batches, text_col):
-            sizes, keys, prefixes, marks, rare = [], [], [], [], []
+            sizes, keys, prefixes, marks, long_marks, rare = [], [], [], [], [], []
             for s in shingles(words(part.column(text_col))):
                 at = np.searchsorted(common, s)
                 known = common[np.minimum(at, len(common) - 1)] == s if len(common) else np.zeros(len(s), bool)
@@ -81,20 +94,21 @@ def _prefixes(id_col: str, text_col: str, frequent: np.ndarray, percent: int):
                     first = np.concatenate((first, s[last]))
                 sizes.append(len(s))
                 prefixes.append(first.view(np.int64))
-                odd = np.bincount((s % np.uint64(MARKS)).astype(np.int64), minlength=MARKS) & 1
-                marks.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                long_marks.append(_marks(s, max(MARKS, 1 << (len(s) - 1).bit_length()) if len(s) else MARKS))
+                marks.append(_folded(long_marks[-1], MARKS // 64))
                 keys.append([int(x) for x in (
                     mix(s).sum(), mix(s ^ np.uint64(0x5851F42D4C957F2D)).sum(),
                     mix(mix(first) + np.arange(len(first), dtype=np.uint64)).sum())])
             keys = np.array(keys, np.uint64).reshape(-1, 3).view(np.int64)
-            ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
+            ends, long_ends = (np.cumsum([0, *map(len, x)]).astype(np.int32) for x in (prefixes, long_marks))
             yield pa.RecordBatch.from_arrays(
                 [part.column(id_col).cast(pa.int64()), pa.array(np.array(sizes, np.int64)),
                  *(pa.array(np.ascontiguousarray(keys[:, k])) for k in range(3)),
                  pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(marks)), MARKS // 64).cast(pa.list_(pa.int64())),
+                 pa.ListArray.from_arrays(pa.array(long_ends), pa.array(np.concatenate(long_marks))),
                  pa.array(np.array(rare, np.int32)),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(prefixes)))],
-                ["id", "n", "set_a", "set_b", "prefix_key", "marks", "rare", "prefix"])
+                ["id", "n", "set_a", "set_b", "prefix_key", "marks", "long_marks", "rare", "prefix"])
     return describe
 
 
@@ -109,25 +123,41 @@ def _may_be_similar(x: str, y: str, percent: int) -> Column:
     return apart <= total - 2 * F.ceil(percent * total / (100 + percent))
 
 
+def _long_marks_allow(percent: int):
+    """As ``_may_be_similar``, by marks whose number grows with the sets, so that they tell long texts apart too."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (u, at), (v, to) = ((x.values.to_numpy(), x.offsets.to_numpy())
+                                for x in (batch.column("marks_a"), batch.column("marks_b")))
+            size = np.minimum(np.diff(at), np.diff(to))
+            apart = np.array([np.bitwise_count((_folded(u[at[i]:at[i + 1]], size[i]) ^ _folded(v[to[i]:to[i + 1]], size[i]))
+                                               .view(np.uint64)).sum(dtype=np.int64) for i in range(batch.num_rows)], np.int64)
+            total = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+            yield batch.select(["a", "b"]).filter(pa.array(apart <= total - 2 * -(-percent * total // (100 + percent))))
+    return keep
+
+
 def _prefixes_allow(percent: int):
     """Keeps pairs whose prefixes don't already differ in more shingles than similar sets may.
 
     Of the rare shingles up to the smaller of both prefixes' last ones, each
     document's prefix holds all it has, so those in one prefix only differ for certain.
+    Shingles come as their upper halves, which keep their order; equal halves of
+    different shingles can only hide a difference.
     """
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = {c: batch.column(c).to_numpy(zero_copy_only=False) for c in ("n_a", "n_b", "rare_a", "rare_b")}
-            lists = [(x := batch.column(c), x.values.to_numpy().view(np.uint64), x.offsets.to_numpy())
+            lists = [(x := batch.column(c), x.values.to_numpy().view(np.uint32), x.offsets.to_numpy())
                      for c in ("prefix_a", "prefix_b")]
             ok = np.zeros(batch.num_rows, bool)
             for i in range(batch.num_rows):
-                seen, limit = [], np.uint64(2**64 - 1)
+                seen, limit = [], np.uint32(2**32 - 1)
                 for (_, values, at), rare in zip(lists, (rows["rare_a"][i], rows["rare_b"][i])):
                     seen.append(values[at[i]:at[i] + rare])
                     if rare == at[i + 1] - at[i]:
                         limit = min(limit, seen[-1][-1])
-                x, y = (s[:np.searchsorted(s, limit, "right")] for s in seen)
+                x, y = (s[:np.searchsorted(s, limit)] for s in seen)
                 both = np.sort(np.concatenate((x, y)))
                 apart = len(both) - 2 * int((both[1:] == both[:-1]).sum())
                 total = int(rows["n_a"][i] + rows["n_b"][i])
@@ -185,7 +215,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     frequent = np.stack([common[order], (len(common) - order).astype(np.uint64)])
     described = written(docs.mapInArrow(
         _prefixes("id", "text", frequent, percent),
-        "id long, n long, set_a long, set_b long, prefix_key long, marks array<long>, rare int, prefix array<long>"), "prefixes")
+        "id long, n long, set_a long, set_b long, prefix_key long, marks array<long>, "
+        "long_marks array<long>, rare int, prefix array<long>"), "prefixes")
 
     # Equal sets need no comparison: the smallest id stands for them.
     filled = described.filter("n > 0")
@@ -213,8 +244,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         def ids(pairs: DataFrame) -> DataFrame:
             return pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
 
+        upper = F.transform("prefix", lambda x: F.shiftright(x, 32).cast("int")).alias("prefix")
         pairs = written(pairs, f"{name}-plausible")
-        starts = written(rows_with_ids(filled.select("id", "n", "rare", "prefix"), "id", ids(pairs)), f"{name}-prefixes")
+        marks = written(rows_with_ids(filled.select("id", "n", "long_marks"), "id", ids(pairs)), f"{name}-long-marks")
+        pairs = written(pairs.join(marks.toDF("a", "n_a", "marks_a"), "a").join(marks.toDF("b", "n_b", "marks_b"), "b")
+                        .mapInArrow(_long_marks_allow(percent), "a long, b long").distinct(), f"{name}-marked", PAIRS)
+        starts = written(rows_with_ids(filled.select("id", "n", "rare", upper), "id", ids(pairs)), f"{name}-prefixes")
         left = written(pairs.join(starts.toDF("a", "n_a", "rare_a", "prefix_a"), "a")
                        .join(starts.toDF("b", "n_b", "rare_b", "prefix_b"), "b")
                        .mapInArrow(_prefixes_allow(percent), "a long, b long").distinct(), f"{name}-candidates", PAIRS)
@@ -227,7 +262,8 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         return rows_with_ids(filled.select("id", "prefix"), "id", leaders).select(
             F.explode("prefix").alias("shingle"), F.col("id").alias("leader"))
 
-    holders = postings(members.filter("id = leader").select("id"))
+    # Counting the holders of a shingle and finding them again share one shuffle.
+    holders = postings(members.filter("id = leader").select("id")).repartition("shingle")
     least = (holders.groupBy("shingle").agg(F.min("leader").alias("least"), F.max("leader").alias("most"))
              .filter("least < most").drop("most"))
     shared = written(holders.join(least, "shingle"), "shared")
