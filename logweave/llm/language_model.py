@@ -6,8 +6,8 @@ unit's vector. Every task trains a copy on its own share of the text by
 noise-contrastive estimation, the copies are averaged, and the next pass starts
 from there. Scoring needs no noise: with few units, one matrix product gives the
 normalised probability of each, for many positions at a time. Within a group, a
-word's probability follows from its count, and words never seen share what the
-number of distinct words in the group leaves them.
+word's probability follows from its count plus one; all words never seen count as
+one more word, so that none of them is likelier than a word seen once.
 """
 
 from __future__ import annotations
@@ -24,11 +24,13 @@ from logweave.llm.tables import written
 from logweave.llm.words import text_slices, words
 
 #: Words that are units of their own, and groups of all others by their last two bytes.
-FREQUENT, ENDINGS = 96, 32
+FREQUENT, ENDINGS = 320, 64
 #: Words whose counts every task holds; counts of rarer ones are joined.
 LISTED = 1 << 20
 PLACES, SIZE, PASSES = 6, 32, 2
-BATCH, NOISE, RATE = 1024, 64, 0.1
+BATCH, NOISE, RATE = 2048, 64, 0.1
+#: Positions in a row that a training step takes together; a batch holds many such runs from all over the text.
+RUN = 64
 COUNTED = 1 << 21
 END = np.uint64(1 << 40)
 _UNITS = FREQUENT + ENDINGS
@@ -147,30 +149,41 @@ class LogBilinear:
 
     def train(self, units: np.ndarray, at: np.ndarray, squares: np.ndarray, rng: np.random.Generator) -> None:
         """Steps of noise-contrastive estimation over every position; ``squares`` sums those so far (Adagrad)."""
-        row, where = self.spaced(units, at)
-        where = rng.permutation(where)
+        row = self.spaced(units, at)[0]
+        row = np.pad(row, (0, -(len(row) - PLACES) % RUN), constant_values=_UNITS)
+        runs = rng.permutation(np.arange(0, len(row) - PLACES, RUN))
         odds, noise = np.log(NOISE * self.noise), np.cumsum(self.noise, dtype=np.float64)
-        for low in range(0, len(where), BATCH):
-            here = where[low:low + BATCH]
-            real, previous = row[here], [row[here - k] for k in range(1, PLACES + 1)]
+        before = [slice(PLACES - k, PLACES - k + RUN) for k in range(1, PLACES + 1)]
+        for low in range(0, len(runs), BATCH // RUN):
+            here = row[runs[low:low + BATCH // RUN, None] + np.arange(PLACES + RUN)]
             drawn = np.minimum(np.searchsorted(noise, rng.random(NOISE) * noise[-1]), _UNITS - 1)
-            ahead = sum(self.context.take(u, axis=0) * w for u, w in zip(previous, self.place))
+            context = self.context[here]
+            ahead = sum(context[:, s] * w for s, w in zip(before, self.place)).reshape(-1, SIZE)
+            real = here[:, PLACES:].ravel()
+            counts = (real < _UNITS).astype(np.float32)  # the gaps between texts predict nothing
+            real = np.minimum(real, _UNITS - 1)
+            own, others = self.target[real], self.target[drawn]
             # How far the true unit is from certainly real, and each drawn one from certainly noise.
-            miss = 1 / (1 + np.exp((ahead * self.target[real]).sum(axis=1) + self.bias[real] - odds[real]))
-            false = -1 / (1 + np.exp(odds[drawn] - self.bias[drawn] - ahead @ self.target[drawn].T))
-            pull = miss[:, None] * self.target[real] + false @ self.target[drawn]
-            target = _summed(real, miss[:, None] * ahead, _UNITS)
+            miss = counts / (1 + np.exp(np.einsum("ij,ij->i", ahead, own) + self.bias[real] - odds[real]))
+            false = -counts[:, None] / (1 + np.exp(odds[drawn] - self.bias[drawn] - ahead @ others.T))
+            pull = (miss[:, None] * own + false @ others).reshape(-1, RUN, SIZE)
+            kept = np.flatnonzero(counts)
+            target = _summed(real[kept], (miss[:, None] * ahead)[kept], _UNITS)
             np.add.at(target, drawn, false.T @ ahead)
-            context = sum(_summed(u, pull, _UNITS + 1) * w for u, w in zip(previous, self.place))
-            place = [(pull * self.context[u]).sum(axis=0) for u in previous]
+            pulled = np.zeros_like(context)
+            for s, w in zip(before, self.place):
+                pulled[:, s] += pull * w
+            place = [np.einsum("ijk,ijk->k", pull, context[:, s]) for s in before]
             bias = np.bincount(real, miss, _UNITS) + np.bincount(drawn, false.sum(axis=0), _UNITS)
-            step = np.concatenate([context.ravel(), target.ravel(), *place, bias]).astype(np.float32) / len(here)
+            step = np.concatenate([_summed(here.ravel(), pulled.reshape(-1, SIZE), _UNITS + 1).ravel(), target.ravel(),
+                                   *place, bias]).astype(np.float32) / max(1, counts.sum())
             squares += step * step
             self.flat += RATE * step / np.sqrt(squares)
 
 
 def _summed(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """A table whose row r is the sum of the values at r."""
+    rows = rows.astype(np.int16)  # sorts in linear time
     order = np.argsort(rows, kind="stable")
     rows = rows[order]
     first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
@@ -199,15 +212,14 @@ def _scored(shared, parameters: np.ndarray):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: Vocabulary = shared.value
         model = LogBilinear(known.noise, parameters)
-        in_group = np.log10(np.maximum(known.group_tokens + known.group_words, 1))
+        in_group = np.log10(known.group_tokens + known.group_words + 1)
         for part in text_slices(batches, "text"):
             found, at = tokens(part.column("text"))
             units, counts = known.look_up(found)
             exact = model.log_probabilities(units, at) / np.log(10)
             rare = units >= FREQUENT
             exact[rare] -= in_group[units[rare] - FREQUENT]
-            listed = rare & (counts > 0)
-            exact[listed] += np.log10(counts[listed])
+            exact[rare] += np.log10(counts[rare] + 1)
             rest = np.flatnonzero(counts == 0)
             ends = np.searchsorted(rest, at).astype(np.int32)
             total = lambda x: np.add.reduceat(x, at[:-1])
@@ -244,12 +256,9 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
                         f"id {rows.schema['id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, "
                         "base_score double, score double, rest array<long>")
         .withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-    new = F.get(F.array(*(F.lit(float(np.log10(max(1, x)))) for x in known.group_words)),
-                F.col("word").bitwiseAND(ENDINGS - 1).cast("int"))
     more = (partial.select("row", F.explode("rest").alias("word")).join(counts, "word", "left").groupBy("row").agg(
-        F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_base"),
-        F.sum(F.coalesce(F.log10("n"), new)).alias("more_score")))
+        F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more")))
     plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
     return partial.join(more, "row", "left").select(
         F.col("id").alias(id_col), "held_out", "n_tokens", plus("n_known", "more_known"),
-        F.lit(known.n_tokens).cast("long").alias("train_tokens"), plus("base_score", "more_base"), plus("score", "more_score"))
+        F.lit(known.n_tokens).cast("long").alias("train_tokens"), plus("base_score", "more"), plus("score", "more"))

@@ -114,6 +114,32 @@ def test_base_scores_equal_counting(docs, texts):
         assert got[i].base_score == pytest.approx(base) and got[i].score < 0
 
 
+def test_invented_words_are_never_likelier_than_words_seen_once(spark):
+    rng = random.Random(6)
+    once = [f"once{i}" for i in range(400)]
+    made_up = [" ".join(words(rng, 60) + once[10 * i:10 * i + 10]) for i in range(40)]
+    pairs = [(f"the cat {w}", f"the cat new{w[4:]}") for w in once[::20]]
+    rows = [(i, t, None, None, None) for i, t in enumerate([*made_up, *(t for p in pairs for t in p)])]
+    got = {r.doc_id: r.score for r in language_model.score_texts(
+        spark.createDataFrame(rows, DOCS), F.col("doc_id") >= len(made_up)).collect()}
+    seen, new = (np.mean([got[i] for i in range(len(made_up) + k, len(rows), 2)]) for k in (0, 1))
+    assert new < seen
+
+
+def test_folded_marks_are_those_of_the_smaller_size():
+    s = np.unique(np.random.default_rng(3).integers(0, 2**63, 5000).astype(np.uint64))
+    assert (ngram_join._folded(ngram_join._marks(s, 8192), 16) == ngram_join._marks(s, 1024)).all()
+
+
+def test_long_texts_of_different_lengths_are_found_similar(spark):
+    rng = random.Random(9)
+    text = [f"w{rng.randrange(10**6)}" for _ in range(2300)]
+    rows = [(1, " ".join(text)), (2, " ".join(text[:1900])), (3, " ".join(text[:1700])), (4, " ".join(text[::-1]))]
+    got = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    # 1,696 of 1,896 shingles link 3 to 2, and 1,896 of 2,296 link 2 to 1.
+    assert {r.doc_id: r.component_id for r in got.collect()} == {1: 1, 2: 1, 3: 1, 4: 4}
+
+
 def test_the_model_learns_which_words_go_together():
     rng = np.random.default_rng(8)
     units = (rng.integers(0, 25, (400, 100)) + 25 * (np.arange(400) % 2)[:, None]).ravel()
