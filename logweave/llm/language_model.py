@@ -24,11 +24,13 @@ from logweave.llm.tables import written
 from logweave.llm.words import text_slices, words
 
 #: Words that are units of their own, and groups of all others by their last two bytes.
-FREQUENT, ENDINGS = 320, 64
+FREQUENT, ENDINGS = 192, 64
 #: Words whose counts every task holds; counts of rarer ones are joined.
 LISTED = 1 << 20
 PLACES, SIZE, PASSES = 6, 32, 2
-BATCH, NOISE, RATE = 2048, 64, 0.1
+BATCH, NOISE, RATE = 1024, 64, 0.1
+#: Positions scored together: few enough for the scores of all units to stay in the processor's cache.
+SCORED = 256
 #: Positions in a row that a training step takes together; a batch holds many such runs from all over the text.
 RUN = 64
 COUNTED = 1 << 21
@@ -137,14 +139,14 @@ class LogBilinear:
         row, where = self.spaced(units, at)
         by_place = [self.context * w for w in self.place]
         found = np.zeros(len(row))
-        for low in range(PLACES, len(row), BATCH):
-            own = row[low:low + BATCH]
+        for low in range(PLACES, len(row), SCORED):
+            own = row[low:low + SCORED]
             ahead = sum(t.take(row[low - k:low - k + len(own)], axis=0) for k, t in enumerate(by_place, 1))
             scores = ahead @ self.target.T + self.bias
             mine = scores[np.arange(len(own)), np.minimum(own, _UNITS - 1)]
             top = scores.max(axis=1)
             scores -= top[:, None]
-            found[low:low + BATCH] = mine - top - np.log(np.exp(scores, out=scores).sum(axis=1))
+            found[low:low + SCORED] = mine - top - np.log(np.exp(scores, out=scores).sum(axis=1))
         return found[where]
 
     def train(self, units: np.ndarray, at: np.ndarray, squares: np.ndarray, rng: np.random.Generator) -> None:
