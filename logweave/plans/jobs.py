@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from logweave.functions.scope import Scope
 from logweave.operators import (
-    aggregates, approx, digest, drift, events as ev, files, incidents, joins, listings, rules as rl, templates)
+    diagnosis, aggregates, approx, digest, drift, events as ev, files, incidents, joins, listings, rules as rl, templates)
 from logweave.operators import snapshots as snap
 from logweave.plans import defaults, sinks
 from logweave.plans.analyze import analyze_logs as _analyze, analyze_run
@@ -463,6 +463,16 @@ def security_alerts(spark: SparkSession, root: str, least_failures: int = 5, wit
     return incidents.security_alerts(read_table(spark, root, "auth_lines"), least_failures, within_seconds)
 
 
+def root_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Logged exceptions by innermost cause and the code that threw it."""
+    return diagnosis.root_causes(_events(spark, root))
+
+
+def template_values(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The most frequent values at each variable position of each template."""
+    return diagnosis.template_values(_events(spark, root), _templates(spark, root), k)
+
+
 def template_drift(spark: SparkSession, root: str) -> DataFrame:
     """How each template's text generalised over the versions of the template table."""
     return drift.template_drift(read_table(spark, root, "log_template_versions"))

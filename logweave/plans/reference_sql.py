@@ -514,3 +514,43 @@ SELECT day, coalesce(events, 0) AS events, coalesce(ignored_events, 0) AS ignore
 FROM days LEFT JOIN c USING (day) LEFT JOIN n USING (day) LEFT JOIN t USING (day)
 LEFT JOIN log_templates l ON l.template_id = t.template_id
 """
+
+ROOT_CAUSES_SQL = """
+WITH l AS (
+  SELECT source_file, template_id, timestamp, string_split(stack_trace, chr(10)) AS lines
+  FROM log_events WHERE NOT ignored AND stack_trace IS NOT NULL
+), c AS (
+  SELECT *, list_max(list_filter(range(1, len(lines) + 1), lambda i: starts_with(lines[i], 'Caused by:'))) AS caused,
+         list_min(list_filter(range(1, len(lines) + 1), lambda i: regexp_matches(
+           lines[i], '^[\\w.$]+(?:Exception|Error|Throwable)\\d*\\b'))) AS thrown FROM l
+), n AS (
+  SELECT *, CASE WHEN caused IS NOT NULL THEN trim(string_split(lines[caused], ':')[2])
+                 ELSE regexp_extract(lines[thrown], '^[\\w.$]+(?:Exception|Error|Throwable)\\d*\\b') END AS exception,
+         list_filter(list_transform(lines[coalesce(caused, thrown) + 1:], lambda x: trim(x, E' \\t\\r')),
+                     lambda x: starts_with(x, 'at '))[1] AS frame
+  FROM c WHERE coalesce(caused, thrown) IS NOT NULL
+)
+SELECT exception, string_split(frame[4:], '(')[1] AS thrown_at, count(*) AS events, count(DISTINCT source_file) AS files,
+       count(DISTINCT template_id) AS templates, min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM n GROUP BY ALL
+"""
+
+TEMPLATE_VALUES_SQL = """
+WITH t AS (
+  SELECT DISTINCT template_id, list_filter(regexp_split_to_array(template, '\\s+'), lambda x: x <> '') AS parts FROM log_templates
+), e AS (
+  SELECT template_id, source_file, list_filter(regexp_split_to_array(concat_ws(' ', message, nullif(regexp_extract(
+           trim(string_split(stack_trace, chr(10))[1]), '^[\\w.$]+(?:Exception|Error|Throwable)\\d*'), '')), '\\s+'),
+           lambda x: x <> '') AS tokens
+  FROM log_events WHERE NOT ignored
+), v AS (
+  SELECT template_id, source_file, unnest(range(1, len(parts) + 1)) AS position, unnest(parts) AS part, unnest(tokens) AS value
+  FROM e JOIN t USING (template_id) WHERE len(parts) = len(tokens)
+), c AS (
+  SELECT template_id, position, value, count(*) AS count, count(DISTINCT source_file) AS files
+  FROM v WHERE regexp_matches(part, '<(\\*|NUM|IP|PATH|URL|HEX|#NUM)>') GROUP BY ALL
+)
+SELECT template_id, position, row_number() OVER (PARTITION BY template_id, position ORDER BY count DESC, value) AS rank,
+       value, count, files, count(*) OVER (PARTITION BY template_id, position) AS distinct_values
+FROM c QUALIFY rank <= 10
+"""

@@ -56,6 +56,8 @@ CASES = {
     "host_incidents": (ref.HOST_INCIDENTS_SQL, None),
     "file_gaps": (ref.FILE_GAPS_SQL, None),
     "security_alerts": (ref.SECURITY_ALERTS_SQL, None),
+    "root_causes": (ref.ROOT_CAUSES_SQL, None),
+    "template_values": (ref.TEMPLATE_VALUES_SQL, None),
     "template_drift": (ref.TEMPLATE_DRIFT_SQL, None),
 }
 
