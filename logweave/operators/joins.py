@@ -73,25 +73,28 @@ def range_pairs(anchors: DataFrame, syslog: DataFrame, threshold_seconds: float)
 
     ``anchors`` has ``source_file, line_start, timestamp``; ``syslog`` has
     ``source_file, line_no, timestamp``. Returns ``source_file, line_start,
-    syslog_file, syslog_line_no, delay``. Each pair appears once.
+    syslog_file, syslog_line_no, delay``. Each pair appears once. If both sides
+    have a ``seq``, when each row came, pairs have the later one.
     """
     d = _threshold_micros(threshold_seconds)
     cols = ["source_file", "line_start", "syslog_file", "syslog_line_no", "delay"]
+    came = ["seq"] if "seq" in anchors.columns and "seq" in syslog.columns else []
     if d <= 0:
         empty = anchors.where(F.lit(False)).select(
             "source_file", "line_start", F.lit(None).cast("string").alias("syslog_file"),
-            F.lit(None).cast("long").alias("syslog_line_no"), F.lit(None).cast("double").alias("delay"))
-        return empty.select(*cols)
-    a = anchors.select("source_file", "line_start", F.unix_micros("timestamp").alias("a_us"))
+            F.lit(None).cast("long").alias("syslog_line_no"), F.lit(None).cast("double").alias("delay"), *came)
+        return empty.select(*cols, *came)
+    a = anchors.select("source_file", "line_start", F.unix_micros("timestamp").alias("a_us"),
+                       *(F.col(c).alias("a_seq") for c in came))
     near = F.array(*[(F.floor(F.col("a_us") / F.lit(d)) + F.lit(k)).cast("long") for k in (-1, 0, 1)])
     a = a.withColumn("bucket", F.explode(near))
     s = syslog.select(F.col("source_file").alias("syslog_file"), F.col("line_no").alias("syslog_line_no"),
-                      F.unix_micros("timestamp").alias("s_us"))
+                      F.unix_micros("timestamp").alias("s_us"), *(F.col(c).alias("s_seq") for c in came))
     s = s.withColumn("bucket", F.floor(F.col("s_us") / F.lit(d)).cast("long"))
     diff = F.col("s_us") - F.col("a_us")
     return (a.join(s, "bucket").where(F.abs(diff) < F.lit(d))
             .select("source_file", "line_start", "syslog_file", "syslog_line_no",
-                    _delay_seconds(diff).alias("delay")))
+                    _delay_seconds(diff).alias("delay"), *(F.greatest("a_seq", "s_seq").alias(c) for c in came)))
 
 
 def fatal_anchors(events: DataFrame) -> DataFrame:
