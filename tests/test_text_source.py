@@ -75,3 +75,13 @@ def test_syslog_files(spark, tmp_path):
         "2026-05-18T03:40:02Z node1 sshd[1]: zulu is dropped\n")
     got = [(r.line_no, r.timestamp, r.system) for r in read_syslog(spark, str(tmp_path)).collect()]
     assert got == [(1, datetime(2026, 5, 18, 1, 40, 1, 500000), "node1 sshd[811]")]
+
+
+def test_full_paths_ask_each_store_once(spark, monkeypatch):
+    from logweave.sources import discovery
+    paths = ["/a//b/", "file:///c/d e", "file:/x{1}/y", "/", "relative/z", *(f"/logs/{i}" for i in range(50))]
+    expected = [discovery.full_path(spark, p) for p in paths]
+    asked, ask = [], discovery.full_path
+    monkeypatch.setattr(discovery, "full_path", lambda s, p: asked.append(p) or ask(s, p))
+    assert discovery.full_paths(spark, paths) == expected
+    assert len(asked) <= 4
