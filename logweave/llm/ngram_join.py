@@ -46,9 +46,14 @@ def _least_overlap(n: np.ndarray | int, percent: int) -> np.ndarray | int:
 def _repeated_shingles(id_col: str, text_col: str):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def report() -> pa.RecordBatch:
-            values, n = np.unique(np.concatenate(held), return_counts=True)
+            values = np.concatenate(held)
+            held.clear()
+            values.sort()
+            # Where a value equals the one before it; runs of such places are the repeated shingles.
+            again = np.concatenate(([False], values[1:] == values[:-1], [False]))
+            first, last = np.flatnonzero(again[1:] & ~again[:-1]), np.flatnonzero(again[:-1] & ~again[1:])
             return pa.RecordBatch.from_arrays(
-                [pa.array(values[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
+                [pa.array(values[first].view(np.int64)), pa.array(last - first + 1)], ["shingle", "n"])
 
         held, size = [], 0
         for part in text_slices(batches, text_col):
@@ -57,7 +62,7 @@ def _repeated_shingles(id_col: str, text_col: str):
                 size += len(s)
             if size >= COUNTED:
                 yield report()
-                held, size = [], 0
+                size = 0
         if held:
             yield report()
     return count
@@ -192,6 +197,19 @@ def _similar(percent: int):
     return keep
 
 
+def _spanning(held: DataFrame) -> DataFrame:
+    """The shingles whose holders lie in several parts, each with the smallest of these as ``low``.
+
+    A passage that documents share gives many shingles with the same holders. One
+    of them finds all their pairs, so the others are left out. ``held`` has a row
+    ``shingle, id, part`` for each holder.
+    """
+    holders = [F.count("*").alias("holders"), F.sum(F.xxhash64("id").cast("decimal(20,0)")).alias("digest")]
+    return (held.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high"), *holders)
+            .filter("low < high").groupBy("low", "high", "holders", "digest").agg(F.min("shingle").alias("shingle"))
+            .select("shingle", "low"))
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       percent: int = 80) -> DataFrame:
     """Each document's shingle count and component of similar documents.
@@ -279,10 +297,10 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "id", "leader", "n", F.coalesce("component_id", "id").alias("part"))
     placed = written(placed, "placed")
     parted = placed.groupBy("leader").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-    held = (shared.select("shingle", "leader").union(postings(parted.select("leader"))).distinct()
-            .join(placed, "leader"))
-    spans = held.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
-    held = written(held.join(spans.select("shingle", "low"), "shingle").drop("leader", "n"), "held")
+    # Shingles are never null; saying so keeps both uses of these rows identical, so that Spark shuffles them once.
+    held = (shared.select("shingle", "leader").union(postings(parted.select("leader"))).filter("shingle is not null")
+            .distinct().join(placed, "leader").select("shingle", "id", "part").repartition("shingle"))
+    held = written(held.join(_spanning(held), "shingle"), "held")
     held = written(held.join(rows_with_ids(marked, "id", held.select("id").distinct()).distinct(), "id"), "held-marks")
     x, y = held.filter("part != low").alias("x"), held.alias("y")
     across = (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") != F.col("y.part"))

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-WINDOW = 1 << 20
+#: Bytes hashed at once: few enough for the arrays made of them to stay in the processor's cache.
+WINDOW = 1 << 16
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
