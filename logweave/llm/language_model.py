@@ -4,7 +4,8 @@ Frequent words and groups of rarer words with like endings form a small set of
 units. The units before a word, each weighed by its place, predict the next
 unit's vector. Every task trains a copy on its own share of the text by
 noise-contrastive estimation, the copies are averaged, and the next pass starts
-from there. Scoring needs no noise: with few units, one matrix product gives the
+from there. Words are looked up once: the passes and the scoring read the texts' units,
+a byte each. Scoring needs no noise: with few units, one matrix product gives the
 normalised probability of each, for many positions at a time. Within a group, a
 word's probability follows from its count plus one; all words never seen count as
 one more word, so that none of them is likelier than a word seen once.
@@ -34,6 +35,8 @@ SCORED = 256
 #: Positions in a row that a training step takes together; a batch holds many such runs from all over the text.
 RUN = 64
 COUNTED = 1 << 21
+#: Units that a task reads at once; a longer text comes alone.
+UNITS_AT_ONCE = 1 << 20
 END = np.uint64(1 << 40)
 _UNITS = FREQUENT + ENDINGS
 _lower = np.arange(256, dtype=np.uint64)
@@ -138,11 +141,12 @@ class LogBilinear:
     def log_probabilities(self, units: np.ndarray, at: np.ndarray) -> np.ndarray:
         row, where = self.spaced(units, at)
         by_place = [self.context * w for w in self.place]
-        found = np.zeros(len(row))
+        found, table = np.zeros(len(row)), np.empty((SCORED, _UNITS), np.float32)
         for low in range(PLACES, len(row), SCORED):
             own = row[low:low + SCORED]
             ahead = sum(t.take(row[low - k:low - k + len(own)], axis=0) for k, t in enumerate(by_place, 1))
-            scores = ahead @ self.target.T + self.bias
+            scores = np.matmul(ahead, self.target.T, out=table[:len(own)])
+            scores += self.bias
             mine = scores[np.arange(len(own)), np.minimum(own, _UNITS - 1)]
             top = scores.max(axis=1)
             scores -= top[:, None]
@@ -155,27 +159,36 @@ class LogBilinear:
         row = np.pad(row, (0, -(len(row) - PLACES) % RUN), constant_values=_UNITS)
         runs = rng.permutation(np.arange(0, len(row) - PLACES, RUN))
         odds, noise = np.log(NOISE * self.noise), np.cumsum(self.noise, dtype=np.float64)
-        before = [slice(PLACES - k, PLACES - k + RUN) for k in range(1, PLACES + 1)]
+        # A run's vectors lie in one row, so that numpy handles each place of a run in one go.
+        before = [slice((PLACES - k) * SIZE, (PLACES - k + RUN) * SIZE) for k in range(1, PLACES + 1)]
+        # Made once: new memory for each step costs more than the sums.
+        table, product = np.empty((BATCH, NOISE), np.float32), np.empty((BATCH // RUN, RUN * SIZE), np.float32)
         for low in range(0, len(runs), BATCH // RUN):
             here = row[runs[low:low + BATCH // RUN, None] + np.arange(PLACES + RUN)]
             drawn = np.minimum(np.searchsorted(noise, rng.random(NOISE) * noise[-1]), _UNITS - 1)
-            context = self.context[here]
-            ahead = sum(context[:, s] * w for s, w in zip(before, self.place)).reshape(-1, SIZE)
+            context = self.context[here].reshape(len(here), -1)
+            weights = np.tile(self.place, RUN)
+            ahead, spare = np.zeros((len(here), RUN * SIZE), np.float32), product[:len(here)]
+            for s, w in zip(before, weights):
+                ahead += np.multiply(context[:, s], w, out=spare)
+            ahead = ahead.reshape(-1, SIZE)
             real = here[:, PLACES:].ravel()
             counts = (real < _UNITS).astype(np.float32)  # the gaps between texts predict nothing
             real = np.minimum(real, _UNITS - 1)
             own, others = self.target[real], self.target[drawn]
             # How far the true unit is from certainly real, and each drawn one from certainly noise.
             miss = counts / (1 + np.exp(np.einsum("ij,ij->i", ahead, own) + self.bias[real] - odds[real]))
-            false = -counts[:, None] / (1 + np.exp(odds[drawn] - self.bias[drawn] - ahead @ others.T))
-            pull = (miss[:, None] * own + false @ others).reshape(-1, RUN, SIZE)
-            kept = np.flatnonzero(counts)
-            target = _summed(real[kept], (miss[:, None] * ahead)[kept], _UNITS)
-            np.add.at(target, drawn, false.T @ ahead)
+            false = np.matmul(ahead, others.T, out=table[:len(ahead)])
+            np.subtract(odds[drawn] - self.bias[drawn], false, out=false)
+            np.exp(false, out=false)
+            false += 1
+            np.divide(-counts[:, None], false, out=false)
+            pull = (miss[:, None] * own + false @ others).reshape(len(here), -1)
+            target = _summed(np.concatenate((real, drawn)), np.concatenate((miss[:, None] * ahead, false.T @ ahead)), _UNITS)
             pulled = np.zeros_like(context)
-            for s, w in zip(before, self.place):
-                pulled[:, s] += pull * w
-            place = [np.einsum("ijk,ijk->k", pull, context[:, s]) for s in before]
+            for s, w in zip(before, weights):
+                pulled[:, s] += np.multiply(pull, w, out=spare)
+            place = [np.einsum("ij,ij->j", pull, context[:, s]).reshape(RUN, SIZE).sum(axis=0) for s in before]
             bias = np.bincount(real, miss, _UNITS) + np.bincount(drawn, false.sum(axis=0), _UNITS)
             step = np.concatenate([_summed(here.ravel(), pulled.reshape(-1, SIZE), _UNITS + 1).ravel(), target.ravel(),
                                    *place, bias]).astype(np.float32) / max(1, counts.sum())
@@ -185,24 +198,48 @@ class LogBilinear:
 
 def _summed(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """A table whose row r is the sum of the values at r."""
-    rows = rows.astype(np.int16)  # sorts in linear time
-    order = np.argsort(rows, kind="stable")
-    rows = rows[order]
-    first = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-    table = np.zeros((size, values.shape[1]), np.float32)
-    table[rows[first]] = np.add.reduceat(values[order], first, axis=0)
-    return table
+    cells = (rows[:, None] * SIZE + np.arange(SIZE)).ravel()
+    return np.bincount(cells, values.ravel(), size * SIZE).reshape(size, SIZE)
 
 
-def _trained(shared, start: np.ndarray | None):
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _looked_up(shared):
+    """Each text's units, a byte each, and all that its scores need of the words themselves."""
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: Vocabulary = shared.value
-        model, seen = LogBilinear(known.noise, start), 0
-        squares, rng = np.full_like(model.flat, 1e-4), np.random.default_rng(5)
+        in_group = np.log10(known.group_tokens + known.group_words + 1)
         for part in text_slices(batches, "text"):
             found, at = tokens(part.column("text"))
-            model.train(known.look_up(found)[0], at, squares, rng)
-            seen += len(found)
+            units, counts = known.look_up(found)
+            logs = np.log10(counts + 1.0)
+            within = np.where(units >= FREQUENT, logs - in_group[np.maximum(units - FREQUENT, 0)], 0)
+            rest = np.flatnonzero(counts == 0)
+            ends = np.searchsorted(rest, at).astype(np.int32)
+            total = lambda x: np.add.reduceat(x, at[:-1])
+            yield pa.RecordBatch.from_arrays(
+                [*(part.column(c) for c in ("id", "held_out")), pa.array(np.diff(at)), pa.array(total((counts > 0).astype(np.int64))),
+                 pa.array(total(logs) - np.diff(at) * np.log10(known.n_tokens + known.n_words + 1)), pa.array(total(within)),
+                 pa.Array.from_buffers(pa.binary(), part.num_rows, [
+                     None, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(units.astype(np.uint8))]),
+                 pa.ListArray.from_arrays(pa.array(ends), pa.array(found[rest]))],
+                ["id", "held_out", "n_tokens", "n_known", "base_score", "within", "units", "rest"])
+    return look_up
+
+
+def _units(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' units, and where each text begins."""
+    column = column.cast(pa.large_binary())
+    at = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2], np.uint8)[at[0]:at[-1]].astype(np.int64), at - at[0]
+
+
+def _trained(noise: np.ndarray, start: np.ndarray | None):
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, seen = LogBilinear(noise, start), 0
+        squares, rng = np.full_like(model.flat, 1e-4), np.random.default_rng(5)
+        for part in text_slices(batches, "units", UNITS_AT_ONCE):
+            units, at = _units(part.column("units"))
+            model.train(units, at, squares, rng)
+            seen += len(units)
         if seen:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(len(model.flat))), pa.array(model.flat.astype(np.float64) * seen),
@@ -210,26 +247,15 @@ def _trained(shared, start: np.ndarray | None):
     return train
 
 
-def _scored(shared, parameters: np.ndarray):
+def _scored(noise: np.ndarray, parameters: np.ndarray | None):
+    """Adds the units' log10 probabilities to the score that a text has within their groups."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: Vocabulary = shared.value
-        model = LogBilinear(known.noise, parameters)
-        in_group = np.log10(known.group_tokens + known.group_words + 1)
-        for part in text_slices(batches, "text"):
-            found, at = tokens(part.column("text"))
-            units, counts = known.look_up(found)
-            exact = model.log_probabilities(units, at) / np.log(10)
-            rare = units >= FREQUENT
-            exact[rare] -= in_group[units[rare] - FREQUENT]
-            exact[rare] += np.log10(counts[rare] + 1)
-            rest = np.flatnonzero(counts == 0)
-            ends = np.searchsorted(rest, at).astype(np.int32)
-            total = lambda x: np.add.reduceat(x, at[:-1])
-            yield pa.RecordBatch.from_arrays(
-                [*(part.column(c) for c in ("id", "held_out")), pa.array(np.diff(at)), pa.array(total((counts > 0).astype(np.int64))),
-                 pa.array(total(np.log10(counts + 1.0)) - np.diff(at) * np.log10(known.n_tokens + known.n_words + 1)),
-                 pa.array(total(exact)), pa.ListArray.from_arrays(pa.array(ends), pa.array(found[rest]))],
-                ["id", "held_out", "n_tokens", "n_known", "base_score", "score", "rest"])
+        model = LogBilinear(noise, parameters)
+        for part in text_slices(batches, "units", UNITS_AT_ONCE):
+            units, at = _units(part.column("units"))
+            exact = np.add.reduceat(model.log_probabilities(units, at), at[:-1]) / np.log(10)
+            kept = part.drop_columns(["units", "score"])
+            yield kept.append_column("score", pa.array(part.column("score").to_numpy() + exact))
     return score
 
 
@@ -248,17 +274,23 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     counts = written(learned.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "counts")
     known = vocabulary(counts)
     shared = docs.sparkSession.sparkContext.broadcast(known)
+    id_type = rows.schema["id"].dataType.simpleString()
+    looked_up = written(
+        rows.mapInArrow(_looked_up(shared), f"id {id_type}, held_out boolean, n_tokens long, n_known long, "
+                        "base_score double, within double, units binary, rest array<long>")
+        .withColumn("row", F.monotonically_increasing_id()), "units")
     parameters = None
     for _ in range(PASSES):
-        mean = (learned.mapInArrow(_trained(shared, parameters), "k long, value double, seen long")
+        mean = (looked_up.filter("not held_out").select("units")
+                .mapInArrow(_trained(known.noise, parameters), "k long, value double, seen long")
                 .groupBy("k").agg((F.sum("value") / F.sum("seen")).alias("value")).orderBy("k").toArrow())
         parameters = mean["value"].to_numpy() if len(mean) else None  # as many rows as the model has parameters
     partial = written(
-        rows.mapInArrow(_scored(shared, parameters),
-                        f"id {rows.schema['id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_known long, "
-                        "base_score double, score double, rest array<long>")
-        .withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-    more = (partial.select("row", F.explode("rest").alias("word")).join(counts, "word", "left").groupBy("row").agg(
+        looked_up.drop("rest").withColumnRenamed("within", "score").mapInArrow(
+            _scored(known.noise, parameters),
+            f"id {id_type}, held_out boolean, n_tokens long, n_known long, base_score double, row long, score double"),
+        "partial-scores")
+    more = (looked_up.select("row", F.explode("rest").alias("word")).join(counts, "word", "left").groupBy("row").agg(
         F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more")))
     plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
     return partial.join(more, "row", "left").select(
