@@ -85,3 +85,16 @@ def test_full_paths_ask_each_store_once(spark, monkeypatch):
     monkeypatch.setattr(discovery, "full_path", lambda s, p: asked.append(p) or ask(s, p))
     assert discovery.full_paths(spark, paths) == expected
     assert len(asked) <= 4
+
+
+def test_numbering_moves_no_lines(spark, tmp_path):
+    (tmp_path / "a.log").write_text("one\ntwo\n")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lines = read_log_text(spark, str(tmp_path))
+        assert sorted((r.line_no, r.line) for r in lines.collect()) == [(1, "one"), (2, "two")]
+        # A merge join would gather all lines of a split in one task.
+        assert "SortMergeJoin" not in lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
